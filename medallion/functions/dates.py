@@ -16,7 +16,7 @@ def iso_date(text: Column) -> Column:
 
     Spark's date parser resolves strictly, so ``2026-02-30`` is null too.
     """
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_iso_date(text: Column) -> Column:
