@@ -157,11 +157,12 @@ def quarantine_rows(matched: DataFrame) -> DataFrame:
     )
 
 
-def silver_rows(matched: DataFrame) -> DataFrame:
+def silver_rows(matched: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Valid lines enriched with every same-date customer and product copy.
 
     Repeated snapshot keys multiply rows on purpose: this is what the
     reconciliation of Raw against Silver plus quarantine is there to detect.
+    ``keep`` names extra order columns to carry after the Silver columns.
     """
     qty = F.col("quantidade_num").cast("bigint")
     return matched.where(F.col("motivo_rejeicao").isNull()).select(
@@ -177,6 +178,7 @@ def silver_rows(matched: DataFrame) -> DataFrame:
         "preco",
         round2(qty.cast("double") * F.col("preco")).alias("valor_total"),
         F.col("ingest_date").alias("data"),
+        *keep,
     )
 
 
