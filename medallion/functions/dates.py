@@ -24,6 +24,20 @@ def is_iso_date(text: Column) -> Column:
     return F.coalesce(iso_date(text).isNotNull(), F.lit(False))
 
 
+def min_iso_date(text: Column) -> Column:
+    """Earliest of a column of ``YYYY-MM-DD`` texts, as text.
+
+    Aggregating the parsed date (a fixed-width value) lets Spark use a hash
+    aggregate; the minimum of the raw strings would force a sort of every row.
+    """
+    return F.date_format(F.min(F.try_to_date(text, "yyyy-MM-dd")), "yyyy-MM-dd")
+
+
+def max_iso_date(text: Column) -> Column:
+    """Latest of a column of ``YYYY-MM-DD`` texts, as text (see :func:`min_iso_date`)."""
+    return F.date_format(F.max(F.try_to_date(text, "yyyy-MM-dd")), "yyyy-MM-dd")
+
+
 def require_iso_date(value: str) -> str:
     """Check a batch date on the driver before it is used in any path."""
     if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):

@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medallion.functions.dates import max_iso_date, min_iso_date
+
 
 def _null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
@@ -42,7 +44,11 @@ def version_runs(snapshots: DataFrame, key_col: str, version_cols: list[str], da
     runs = (
         versions.withColumn("_run", F.col("_i") - F.row_number().over(w))
         .groupBy(*version_cols, "_run")
-        .agg(F.min(date_col).alias("valido_de"), F.max(date_col).alias("valido_ate"), F.max("_i").alias("_end"))
+        .agg(
+            min_iso_date(F.col(date_col)).alias("valido_de"),
+            max_iso_date(F.col(date_col)).alias("valido_ate"),
+            F.max("_i").alias("_end"),
+        )
     )
     n_dates = idx.agg(F.max("_i").alias("_n"))
     return (
@@ -100,7 +106,7 @@ def latest_landing(current: DataFrame, landing: DataFrame, key_cols: list[str],
     landed_dates = landing.select(date_col).distinct()
     kept = current.join(F.broadcast(landed_dates), date_col, "left_anti").select(*landing.columns)
     rows = kept.unionByName(landing)
-    latest = rows.groupBy(*key_cols).agg(F.max(date_col).alias("_latest"))
+    latest = rows.groupBy(*key_cols).agg(max_iso_date(F.col(date_col)).alias("_latest"))
     r = rows.alias("r")
     m = latest.alias("m")
     cond = _null_safe_equal(r, m, key_cols) & (F.col(f"r.{date_col}") == F.col("m._latest"))

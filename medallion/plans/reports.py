@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.dates import iso_date
+from medallion.functions.dates import iso_date, max_iso_date, min_iso_date
 from medallion.functions.money import CENT_TYPE, cents, sum_cents
 from medallion.operators.metrics import sales_metrics
 from medallion.operators.topk import top_k, top_k_per_group
@@ -117,8 +117,8 @@ def customer_activity(silver: DataFrame) -> DataFrame:
             F.count_distinct("data").alias("dias_ativos"),
             F.sum("quantidade").cast("bigint").alias("quantidade_total"),
             sum_cents(F.col("valor_total"), zero_when_empty=False).alias("valor_total_vendas"),
-            F.min("data").alias("primeira_data"),
-            F.max("data").alias("ultima_data"),
+            min_iso_date(F.col("data")).alias("primeira_data"),
+            max_iso_date(F.col("data")).alias("ultima_data"),
         )
     )
 
@@ -156,8 +156,8 @@ def resent_lines(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy("pedido_id", "product_id")
         .agg(
-            F.min("ingest_date").alias("primeira_data"),
-            F.max("ingest_date").alias("ultima_data"),
+            min_iso_date(F.col("ingest_date")).alias("primeira_data"),
+            max_iso_date(F.col("ingest_date")).alias("ultima_data"),
             F.count_distinct("ingest_date").alias("datas"),
             F.count(F.lit(1)).alias("linhas"),
         )
