@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from medallion.jobs import lake, quality, reports
 from tests.conftest import data_dir
 
@@ -23,5 +25,5 @@ def test_reports_stay_in_the_jvm(spark):
 
 def test_audit_prunes_partitions(spark):
     df = lake.list_raw_orders(spark, data_dir("sf0.001"), "2026-03-09")
-    plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
-    assert "PartitionFilters: [isnotnull(ingest_date" in plan or "ingest_date = 2026-03-09" in plan.replace("#", " ")
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", _plan(df))
+    assert any(re.search(r"ingest_date#\d+ = 2026-03-09", f) for f in filters), filters
