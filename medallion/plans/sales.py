@@ -93,14 +93,6 @@ _CUSTOMER_COPY = "_customer_copy"
 _PRODUCT_COPY = "_product_copy"
 
 
-def quantity_rules() -> list[Rule]:
-    q = parse_quantity(F.col("quantidade"))
-    return [
-        Rule(REASON_INVALID_QUANTITY, q.isNull()),
-        Rule(REASON_NONPOSITIVE_QUANTITY, q <= 0),
-    ]
-
-
 def with_quantity(orders: DataFrame) -> DataFrame:
     """Add ``quantidade_num``, the parsed whole quantity or null."""
     return orders.withColumn("quantidade_num", parse_quantity(F.col("quantidade")))
