@@ -147,8 +147,9 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its counts of personal data by kind, and all spans."""
     docs = id_and_text(read_table(spark, tables_dir, "documents"), "doc_id", "text")
     found = docs.select("id", personal_data(F.col("text")).alias("spans"))
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS
     ]
     return found.select(
         F.col("id").alias("doc_id"),
