@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from medallion.llm.tables import id_and_text, read_table
 
 LEAF = 16_384
 AGREE = 8
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 PIECE = re.compile(r" (?=[^\s\x1c-\x1f])")
 # How byte-level vocabularies of this kind split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,10 +58,12 @@ class Codec:
             self.bytes_of[k] = bytes(map(chars.__getitem__, token)) if known else token.encode()
         self.sizes = np.fromiter(map(len, self.bytes_of), np.int64)
         self.known = _Remembered(self)
-        self.short = self._short_encoder(json.loads(definition))
+        self.definition = definition
 
-    def _short_encoder(self, definition: dict) -> tiktoken.Encoding | None:
+    @cached_property
+    def short(self) -> tiktoken.Encoding | None:
         """A faster encoder for short pieces, if ids follow the order of the merges; else none."""
+        definition = json.loads(self.definition)
         vocab, split = definition["model"]["vocab"], definition.get("pre_tokenizer") or {}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in definition["model"]["merges"])
         merged = [vocab["".join(m)] for m in pairs]
