@@ -46,12 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's packed token ids, their number, and the text decoded from them."""
     path = bpe.default_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(spark, F.col("text"), path).alias("token_ids"))
-    return encoded.select(
-        "*",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        bpe.decode(spark, F.col("token_ids"), path).alias("text"),
-    )
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), "text", "token_ids", path).drop("text")
+    encoded = encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return bpe.decode(encoded, "token_ids", "text", path)
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -19,14 +19,13 @@ import re
 from functools import cache, cached_property
 
 import numpy as np
-import pandas as pd
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from medallion.llm.tables import id_and_text, read_table
+from medallion.llm.tables import id_and_text, read_table, with_mapped
 
 LEAF = 16_384
 AGREE = 8
@@ -158,27 +157,16 @@ def _shared_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
-    """Packed ids of ``text``, the same as the library's without added special tokens. Null counts as empty."""
-    name = _shared_file(spark, tokenizer_path)
+def encode(df: DataFrame, text_col: str, ids_col: str, tokenizer_path: str) -> DataFrame:
+    """``df`` with packed ids of its text, the library's own without added special tokens. Null counts as empty."""
+    name = _shared_file(df.sparkSession, tokenizer_path)
+    return with_mapped(df, text_col, ids_col, "binary", lambda texts: _codec(name).encode([t or "" for t in texts]))
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(name).encode(texts.tolist()), dtype="object")
 
-    return ids(F.coalesce(text, F.lit("")))
-
-
-def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
-    """The text of packed ids, special tokens included. Null counts as no ids."""
-    name = _shared_file(spark, tokenizer_path)
-
-    @F.pandas_udf("string")
-    def text(packed: pd.Series) -> pd.Series:
-        codec = _codec(name)
-        return pd.Series([codec.decode(p) for p in packed], dtype="object")
-
-    return text(F.coalesce(ids, F.lit(b"")))
+def decode(df: DataFrame, ids_col: str, text_col: str, tokenizer_path: str) -> DataFrame:
+    """``df`` with the text of its packed ids, special tokens included. Null counts as no ids."""
+    name = _shared_file(df.sparkSession, tokenizer_path)
+    return with_mapped(df, ids_col, text_col, "string", lambda ids: [_codec(name).decode(i or b"") for i in ids])
 
 
 def default_tokenizer() -> str:
@@ -189,8 +177,7 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_path: str | No
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     path = tokenizer_path or default_tokenizer()
     docs = id_and_text(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    docs = docs.select("id", encode(spark, F.col("text"), path).alias("ids"))
-    docs = docs.select("id", "ids", decode(spark, F.col("ids"), path).alias("decoded"))
+    docs = decode(encode(docs, "text", "ids", path).drop("text"), "ids", "decoded", path)
     return docs.select(
         F.col("id").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +42,23 @@ def salted_lookup(
     left = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def with_mapped(df: DataFrame, source: str, target: str, kind: str, function: Callable[[list], list]) -> DataFrame:
+    """``df`` with column ``target``, of SQL type ``kind``, computed from ``source`` by a Python function.
+
+    The function gets the values of a few hundred rows at a time, whatever Spark's batch
+    size is, so a worker holds little more than one batch. A column named ``target`` is replaced.
+    """
+    kept = [c for c in df.columns if c != target]
+    schema = df.select(*kept).schema.add(target, kind)
+    arrow = {"binary": pa.binary(), "string": pa.string()}[kind]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
+                values = pa.array(function(part.column(source).to_pylist()), arrow)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), values], [*kept, target])
+
+    return df.mapInArrow(run, schema)
