@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: quoted (quotes doubled inside), or unquoted not starting with a
-# quote, or empty.
-FIELD_PATTERN = r'"(?:[^"]|"")*"|[^",][^,]*|'
+# quote, or empty. Possessive repeats keep the match of a very long field flat.
+FIELD_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
 BOM = "﻿"
 
 

@@ -28,19 +28,17 @@ def parse_quantity(text: Column) -> Column:
     """Return the whole-number quantity as ``int``, or null when it is unusable.
 
     The text is checked against :data:`NUMBER_PATTERN` first, so Spark's own,
-    more lenient casts never decide what is a number. The value is then read
-    twice, as an exact decimal and as a double: the decimal catches fractions
-    too small for a double (``1.0000000000000001``) and the double catches
-    exponents too small for the decimal scale (``1e-30``).
+    more lenient casts never decide what is a number. Whether it is whole follows
+    from its digits and exponent alone, since both casts round: the digits must end
+    in at least as many zeros as there are places behind the decimal point.
     """
     s = strip_outer_space(text)
-    dec = s.try_cast("decimal(38,18)")
-    dbl = s.try_cast("double")
-    usable = (
-        s.rlike(NUMBER_PATTERN)
-        & dec.isNotNull()
-        & (dec == F.floor(dec))
-        & (dbl == F.floor(dbl))
-        & dec.between(INT_MIN, INT_MAX)
-    )
-    return F.when(usable, dec.cast("int"))
+    digits = F.regexp_replace(F.regexp_replace(s, r"[eE].*$", ""), r"[^0-9]", "")
+    fraction = F.length(F.regexp_extract(s, r"\.([0-9]+)", 1))
+    exponent = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    tiny = s.rlike(r"[eE]-[0-9]*[1-9][0-9]{9,}$")
+    zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"0+$", ""))
+    whole = (digits.rlike(r"^0*$")) | (~tiny & (zeros >= fraction - exponent))
+    value = s.try_cast("decimal(38,18)")
+    usable = s.rlike(NUMBER_PATTERN) & whole & value.isNotNull() & value.between(INT_MIN, INT_MAX)
+    return F.when(usable, value.cast("int"))

@@ -86,8 +86,9 @@ PRODUCT_PRICE_HISTORY_SQL = _runs_sql("produtos_raw", ["product_id", "preco"])
 
 def customer_uf_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose single state value changed between adjacent snapshots."""
-    customers = inputs.customers(spark, tables_dir).where(F.col("cliente_id").isNotNull())
-    idx = snapshot_index(customers, "ingest_date")
+    snapshots = inputs.customers(spark, tables_dir)
+    idx = snapshot_index(snapshots, "ingest_date")
+    customers = snapshots.where(F.col("cliente_id").isNotNull())
     per_date = (
         customers.groupBy("cliente_id", "ingest_date")
         .agg(F.count_distinct(F.struct("uf")).alias("_n"), F.min("uf").alias("uf"))

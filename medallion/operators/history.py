@@ -106,8 +106,11 @@ def latest_landing(current: DataFrame, landing: DataFrame, key_cols: list[str],
     landed_dates = landing.select(date_col).distinct()
     kept = current.join(F.broadcast(landed_dates), date_col, "left_anti").select(*landing.columns)
     rows = kept.unionByName(landing)
+    # Rows without an ISO date are older than any with one, and stay where a key has no other.
     latest = rows.groupBy(*key_cols).agg(max_iso_date(F.col(date_col)).alias("_latest"))
     r = rows.alias("r")
     m = latest.alias("m")
-    cond = _null_safe_equal(r, m, key_cols) & (F.col(f"r.{date_col}") == F.col("m._latest"))
+    cond = _null_safe_equal(r, m, key_cols) & (
+        F.col("m._latest").isNull() | (F.col(f"r.{date_col}") == F.col("m._latest"))
+    )
     return r.join(m, cond, "left_semi")

@@ -9,10 +9,10 @@ the check keeps only copy 1 (or the unmatched row, whose number is null).
 Scale notes: numbering needs the snapshot partitioned by its key, which is the
 same partitioning the join needs, so Spark shuffles the snapshot once. The
 fact side is shuffled by the key unless the snapshot is small enough for
-Spark's size-checked broadcast. A hot fact key (one customer holding a large
-share of the lines) is split by adaptive skew-join handling, which applies to
-this left outer join because the numbered snapshot side holds only the copies
-of each key.
+Spark's size-checked broadcast. Adaptive skew handling can't split a hot fact key
+here, because the numbering stands between the snapshot's shuffle and the join.
+Where only the existence of keys matters, :func:`medallion.plans.quality.tag_orders`
+spreads hot keys over several tasks.
 """
 
 from __future__ import annotations

@@ -168,19 +168,26 @@ def run_batch(
     finally:
         matched.unpersist()
 
+    # A layer without rows for a date must lose its earlier ones before Gold reads it.
+    for d in dates:
+        r = per_date.get(d)
+        if not r or not r["rejected"]:
+            clear_partition(spark, QUARANTINE, root, d)
+        if not r or not r["silver"]:
+            clear_partition(spark, SILVER, root, d)
+
     gold = sales.build_gold(read_layer(spark, SILVER, root, dates))
     write_layer(gold, GOLD, root)
     hook("gold")
-    gold_rows = _counts_by_date(read_layer(spark, GOLD, root, dates).select("data"), "data")
+    gold_rows = _counts_by_date(gold.select("data"), "data")
 
     rows = []
     for d in dates:
         r = per_date.get(d)
         n_raw, n_rej, n_silver = (r["raw"], r["rejected"], r["silver"]) if r else (0, 0, 0)
         n_gold = gold_rows.get(d, 0)
-        for spec, n in ((QUARANTINE, n_rej), (SILVER, n_silver), (GOLD, n_gold)):
-            if n == 0:
-                clear_partition(spark, spec, root, d)
+        if n_gold == 0:
+            clear_partition(spark, GOLD, root, d)
         rows.append((d, n_raw, n_silver, n_rej, n_gold, _label(n_raw, n_silver, n_rej)))
     lost = [row[0] for row in rows if landed["pedidos_raw"][row[0]] != row[1]]
     if lost:
@@ -254,9 +261,12 @@ def backfill(
     database: str | None = None,
     resume: bool = False,
     fail_on_divergence: bool = True,
+    dates_per_run: int = 14,
 ) -> DataFrame:
-    """Run every ingestion date present in the order lines.
+    """Run every ingestion date present in the order lines, ``dates_per_run`` at a time.
 
+    Each group of dates is marked finished as it ends, so a stopped backfill that is
+    resumed repeats only its unfinished group, and only one group's rows are cached.
     A divergent date does not stop the others; the error is raised at the end.
     With ``resume``, dates whose earlier run finished are not run again.
     """
@@ -265,9 +275,9 @@ def backfill(
     if resume:
         finished = {r[0] for r in finished_runs(spark, root).select("data").collect()}
         todo = [d for d in dates if d not in finished]
-    if todo:
-        run_batch(spark, inputs, root, todo, database, fail_on_divergence=False)
-    elif database:
+    for k in range(0, len(todo), dates_per_run):
+        run_batch(spark, inputs, root, todo[k : k + dates_per_run], database, fail_on_divergence=False)
+    if database and not todo:
         catalog.register_tables(spark, root, database)
     report = finished_runs(spark, root).where(F.col("data").isin(dates))
     bad = [r[0] for r in report.where(F.col("conciliacao") != "OK").select("data").collect()]

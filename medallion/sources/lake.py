@@ -21,10 +21,12 @@ from medallion.sources.tables import TableSpec
 def write_layer(df: DataFrame, spec: TableSpec, root: str) -> None:
     """Write ``df`` partitioned by the spec's partition column.
 
-    Only the partitions that receive rows are replaced.
+    Only the partitions that receive rows are replaced. Rows are first gathered by
+    partition value, and large values split, so that each partition gets few files.
     """
     (
         df.select(*spec.columns, spec.partition_col)
+        .hint("rebalance", spec.partition_col)
         .write.format(spec.fmt)
         .options(**spec.write_options)
         .option("partitionOverwriteMode", "dynamic")

@@ -13,14 +13,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 # Raw CSV dialect: comma, double quote, quotes doubled inside a field, header
-# line, text kept with its outer spaces, null written as \N so that an empty
-# string survives a round trip, timestamps with microseconds.
+# line, text kept with its outer spaces, timestamps with microseconds. Null is
+# written as a code point that Unicode reserves for internal use, so that no text,
+# not even an empty one or \N, reads back as null.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\ufdd0",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

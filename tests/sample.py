@@ -1,6 +1,6 @@
-"""The 15-order sample batch: six customers, five products, ten good orders
-and five bad ones (zero, negative, unknown product, unknown customer, and all
-three rules at once). Names are made up for the tests."""
+"""A small batch with hand-worked results: ten good order lines and one line for each of
+the seven combinations of the quantity, product and customer rules. All of it is made up
+for the tests."""
 
 from __future__ import annotations
 
@@ -11,53 +11,55 @@ from medallion.plans.batch import Inputs
 DATE = "2026-09-25"
 
 CUSTOMERS = [
-    ("C001", "Ana", "SP"),
-    ("C002", "Bruno", "RJ"),
-    ("C003", "Carla", "MG"),
-    ("C004", "Diego", "SP"),
-    ("C005", "Elisa", "PR"),
-    ("C006", "Fabio", "SC"),
+    ("C001", "Padaria Aurora", "BA"),
+    ("C002", "Cantina do Porto", "CE"),
+    ("C003", "Emporio Jacaranda", "BA"),
+    ("C004", "Quiosque da Praca", "GO"),
+    ("C005", "Hotel Igarape", "PA"),
+    ("C006", "Mercado Pequi", "GO"),
 ]
 PRODUCTS = [
-    ("PR001", "Notebook", "Informatica", 3500.0),
-    ("PR002", "Mouse", "Informatica", 120.0),
-    ("PR003", "Cadeira", "Escritorio", 850.0),
-    ("PR004", "Monitor", "Informatica", 1100.0),
-    ("PR005", "Mesa", "Escritorio", 650.0),
+    ("PR001", "Cafe em graos 1 kg", "Mercearia", 42.5),
+    ("PR002", "Filtro de papel", "Mercearia", 6.75),
+    ("PR003", "Caneca esmaltada", "Utensilios", 18.9),
+    ("PR004", "Jarra termica", "Utensilios", 96.4),
+    ("PR005", "Acucar mascavo", "Mercearia", 11.25),
 ]
 ORDERS = [
-    ("P001", "C001", "PR001", "2", "2026-09-20"),
-    ("P002", "C002", "PR002", "1", "2026-09-20"),
-    ("P003", "C003", "PR003", "5", "2026-09-21"),
-    ("P004", "C004", "PR004", "3", "2026-09-21"),
-    ("P005", "C005", "PR005", "4", "2026-09-22"),
-    ("P006", "C006", "PR001", "1", "2026-09-22"),
-    ("P007", "C001", "PR004", "2", "2026-09-23"),
-    ("P008", "C002", "PR005", "1", "2026-09-23"),
-    ("P009", "C003", "PR002", "2", "2026-09-24"),
-    ("P010", "C004", "PR003", "6", "2026-09-24"),
-    ("P011", "C001", "PR001", "0", "2026-09-24"),
-    ("P012", "C002", "PR002", "-2", "2026-09-24"),
-    ("P013", "C003", "PR999", "1", "2026-09-24"),
-    ("P014", "C999", "PR003", "1", "2026-09-24"),
-    ("P015", "C999", "PR999", "-1", "2026-09-24"),
+    ("P001", "C001", "PR001", "3", "2026-09-23"),
+    ("P002", "C001", "PR003", "2", "2026-09-23"),
+    ("P003", "C002", "PR002", "10", "2026-09-23"),
+    ("P004", "C002", "PR004", "1", "2026-09-24"),
+    ("P005", "C003", "PR005", "4", "2026-09-24"),
+    ("P006", "C004", "PR001", "1", "2026-09-24"),
+    ("P007", "C005", "PR004", "2", "2026-09-24"),
+    ("P008", "C005", "PR003", "5", "2026-09-25"),
+    ("P009", "C006", "PR002", "8", "2026-09-25"),
+    ("P010", "C003", "PR004", "1", "2026-09-25"),
+    ("P011", "C004", "PR005", "0", "2026-09-25"),
+    ("P012", "C006", "PR777", "6", "2026-09-25"),
+    ("P013", "C777", "PR002", "7", "2026-09-25"),
+    ("P014", "C002", "PR777", "-3", "2026-09-25"),
+    ("P015", "C777", "PR001", "0", "2026-09-25"),
+    ("P016", "C777", "PR777", "2", "2026-09-25"),
+    ("P017", "C777", "PR777", "-9", "2026-09-25"),
 ]
 REASONS = {
     "P011": "quantidade <= 0",
-    "P012": "quantidade <= 0",
-    "P013": "product_id inexistente",
-    "P014": "cliente_id inexistente",
-    "P015": "quantidade <= 0; product_id inexistente; cliente_id inexistente",
+    "P012": "product_id inexistente",
+    "P013": "cliente_id inexistente",
+    "P014": "quantidade <= 0; product_id inexistente",
+    "P015": "quantidade <= 0; cliente_id inexistente",
+    "P016": "product_id inexistente; cliente_id inexistente",
+    "P017": "quantidade <= 0; product_id inexistente; cliente_id inexistente",
 }
 GOLD_BY_REVENUE = [
-    ("SP", "Informatica", 7, 12500.0, 3, 4166.67),
-    ("SP", "Escritorio", 6, 5100.0, 1, 5100.0),
-    ("MG", "Escritorio", 5, 4250.0, 1, 4250.0),
-    ("SC", "Informatica", 1, 3500.0, 1, 3500.0),
-    ("PR", "Escritorio", 4, 2600.0, 1, 2600.0),
-    ("RJ", "Escritorio", 1, 650.0, 1, 650.0),
-    ("MG", "Informatica", 2, 240.0, 1, 240.0),
-    ("RJ", "Informatica", 1, 120.0, 1, 120.0),
+    ("PA", "Utensilios", 7, 287.3, 2, 143.65),
+    ("BA", "Mercearia", 7, 172.5, 2, 86.25),
+    ("BA", "Utensilios", 3, 134.2, 2, 67.1),
+    ("GO", "Mercearia", 9, 96.5, 2, 48.25),
+    ("CE", "Utensilios", 1, 96.4, 1, 96.4),
+    ("CE", "Mercearia", 10, 67.5, 1, 67.5),
 ]
 
 ORDER_DDL = (

@@ -26,7 +26,7 @@ def test_rerun_without_rejects_empties_quarantine_and_keeps_other_dates(spark):
     good = [o for o in sample.ORDERS if o[0] not in sample.REASONS]
     batch.run_daily_batch(spark, sample.inputs(spark, orders=good), root, sample.DATE)
     q = _counts(spark, root, QUARANTINE)
-    assert q.get(sample.DATE, 0) == 0 and q[OTHER] == 5
+    assert q.get(sample.DATE, 0) == 0 and q[OTHER] == 7
     assert _counts(spark, root, SILVER) == {sample.DATE: 10, OTHER: 10}
 
 
@@ -34,7 +34,7 @@ def test_all_invalid_gives_empty_layers_with_schema(spark):
     root = fresh_root(spark, "invalid")
     bad = [(o[0], o[1], o[2], "0", o[4]) for o in sample.ORDERS]
     report = batch.run_daily_batch(spark, sample.inputs(spark, orders=bad), root, sample.DATE)
-    assert [tuple(r) for r in report.collect()] == [(sample.DATE, 15, 0, 15, 0, "OK")]
+    assert [tuple(r) for r in report.collect()] == [(sample.DATE, 17, 0, 17, 0, "OK")]
     silver = read_layer(spark, SILVER, root)
     assert silver.count() == 0 and silver.columns == SILVER.full_schema.fieldNames()
     assert read_layer(spark, GOLD, root).count() == 0
@@ -52,6 +52,17 @@ def test_dirty_quantities(spark):
             assert got[f"Q{i}"][2] == "quantidade invalida"
 
 
+def test_rerun_without_valid_lines_leaves_no_old_rows(spark):
+    root = fresh_root(spark, "emptied")
+    batch.run_daily_batch(spark, sample.inputs(spark), root, sample.DATE)
+    batch.run_daily_batch(spark, sample.inputs(spark, date=OTHER), root, OTHER)
+    bad = [(o[0], o[1], o[2], "0", o[4]) for o in sample.ORDERS]
+    report = batch.run_daily_batch(spark, sample.inputs(spark, orders=bad), root, sample.DATE)
+    assert [tuple(r) for r in report.collect()] == [(sample.DATE, 17, 0, 17, 0, "OK")]
+    assert _counts(spark, root, SILVER) == {OTHER: 10}
+    assert _counts(spark, root, GOLD) == {OTHER: 6}
+
+
 def _triple(inputs):
     return inputs.orders, inputs.customers, inputs.products
 
@@ -71,8 +82,8 @@ def test_null_keys_and_null_attributes(spark):
     rows = {r.pedido_id: r for r in silver.collect()}
     assert rows["N3"].valor_total is None and rows["N2"].uf is None
     gold = {(r.uf, r.categoria): r for r in sales.build_gold(silver).collect()}
-    assert (None, "Informatica") not in gold
-    assert gold[("SP", "Escritorio")].valor_total_vendas == 0.0
+    assert (None, "Mercearia") not in gold
+    assert gold[("BA", "Escritorio")].valor_total_vendas == 0.0
 
 
 def test_two_lines_of_one_order_count_once(spark):
@@ -127,8 +138,8 @@ def test_resumed_backfill_skips_finished_dates(spark):
     batch.run_daily_batch(spark, inp, root, sample.DATE)
     report = batch.backfill(spark, inp, root, resume=True)
     assert sorted(tuple(r) for r in report.collect()) == [
-        (sample.DATE, 15, 10, 5, 8, "OK"),
-        (OTHER, 15, 10, 5, 8, "OK"),
+        (sample.DATE, 17, 10, 7, 6, "OK"),
+        (OTHER, 17, 10, 7, 6, "OK"),
     ]
 
 

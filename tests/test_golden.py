@@ -9,7 +9,7 @@ import pytest
 from medallion.plans import audit, batch
 from medallion.sources import catalog
 from medallion.sources.lake import read_layer
-from medallion.sources.tables import GOLD, QUARANTINE, SILVER
+from medallion.sources.tables import GOLD, ORDERS_RAW, QUARANTINE, SILVER
 from medallion.sources.workspace import fresh_database_name, fresh_root
 from tests import sample
 
@@ -24,7 +24,7 @@ def golden(spark):
 
 def test_report_row(golden):
     _, _, report = golden
-    assert [tuple(r) for r in report.collect()] == [(sample.DATE, 15, 10, 5, 8, "OK")]
+    assert [tuple(r) for r in report.collect()] == [(sample.DATE, 17, 10, 7, 6, "OK")]
 
 
 def test_quarantine_has_every_reason(spark, golden):
@@ -38,7 +38,7 @@ def test_silver_totals(spark, golden):
     rows = read_layer(spark, SILVER, root).collect()
     assert len(rows) == 10
     totals = {r.pedido_id: r.valor_total for r in rows}
-    assert totals["P001"] == 7000.0 and totals["P010"] == 5100.0 and totals["P009"] == 240.0
+    assert totals["P001"] == 127.5 and totals["P010"] == 96.4 and totals["P009"] == 54.0
     assert [f.name for f in read_layer(spark, SILVER, root).schema.fields] == SILVER.full_schema.fieldNames()
 
 
@@ -50,23 +50,23 @@ def test_sales_report_order_and_values(spark, golden):
 
 def test_reconcile_and_unknown_date(spark, golden):
     _, db, _ = golden
-    assert [tuple(r) for r in audit.reconcile(spark, db, sample.DATE).collect()] == [(15, 10, 5, 15, "OK")]
+    assert [tuple(r) for r in audit.reconcile(spark, db, sample.DATE).collect()] == [(17, 10, 7, 17, "OK")]
     assert [tuple(r) for r in audit.reconcile(spark, db, "2030-01-01").collect()] == [(0, 0, 0, 0, "OK")]
 
 
 def test_listings_are_sorted(spark, golden):
     _, db, _ = golden
     ids = [r.pedido_id for r in audit.list_raw_orders(spark, db, sample.DATE).collect()]
-    assert ids == sorted(ids) and len(ids) == 15
+    assert ids == sorted(ids) and len(ids) == 17
     gold = [(r.uf, r.categoria) for r in audit.list_gold(spark, db, sample.DATE).collect()]
     assert gold == sorted(gold)
     rej = [r.pedido_id for r in audit.rejection_report(spark, db, sample.DATE).collect()]
-    assert rej == ["P011", "P012", "P013", "P014", "P015"]
+    assert rej == list(sample.REASONS)
 
 
 def test_file_audit_matches_file_system(spark, golden):
     _, db, _ = golden
-    for spec in (SILVER, GOLD):
+    for spec in (ORDERS_RAW, SILVER, GOLD):
         rows = audit.file_audit(spark, db, spec, sample.DATE).collect()
         assert rows
         for r in rows:
@@ -88,7 +88,7 @@ def test_duplicate_customer_key_diverges_after_writing(spark):
     with pytest.raises(batch.ReconciliationError) as err:
         batch.run_daily_batch(spark, sample.inputs(spark, customers=customers), root, sample.DATE, db)
     row = err.value.report.collect()[0]
-    assert (row.total_raw, row.total_validos, row.total_rejeitados, row.conciliacao) == (15, 12, 5, "DIVERGENCIA")
+    assert (row.total_raw, row.total_validos, row.total_rejeitados, row.conciliacao) == (17, 12, 7, "DIVERGENCIA")
     stored = audit.reconcile(spark, db, sample.DATE).collect()[0]
     assert stored.conciliacao == "DIVERGENCIA" and stored.total_validos == 12
 
