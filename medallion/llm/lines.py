@@ -102,7 +102,7 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_name, text_name = names[df.columns.index(id_col)], names[df.columns.index(text_col)]
     rows = df.toDF(*names).withColumn("version", F.xxhash64(text_name))
     split = F.split(F.col(text_name), "\n")
-    shown = F.filter(F.transform(split, F.trim), lambda x: x != "")
+    shown = F.filter(F.transform(split, lambda x: F.trim(x)), lambda x: x != "")
     lines = rows.select(F.col(id_name).alias("id"), "version", F.transform(shown, lambda x: F.xxhash64(x)).alias("hashes"))
     lines = stored(lines.where("size(hashes) > 1").distinct(), "lines")
     deleted = stored(repeated_lines(lines, window), "repeated")

@@ -158,6 +158,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Classifier:
     for text in texts:
         cuts = [m.start() for m in WORD.finditer(text)][::PASSAGE_WORDS]
         passages += [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+    if not passages:
+        return Classifier(float(np.log(CLEAN_PRIOR)), {})
     votes = voter_hits(passages, voters)
     posterior = label_model(votes, voter_hits(texts, voters), np.asarray(toxic))
     bias, weights = logistic_fit(votes, posterior)
