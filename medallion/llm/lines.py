@@ -108,7 +108,8 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     deleted = stored(repeated_lines(lines, window), "repeated")
     deleted = deleted.select(F.col("id").alias("deleted_id"), F.col("version").alias("deleted_version"), F.col("lines"))
     same = F.col("deleted_id").eqNullSafe(F.col(id_name)) & (F.col("version") == F.col("deleted_version"))
-    joined = rows.join(deleted, same, "left")
+    # Joined by a merge at every size, so that what a run needs grows evenly with its input.
+    joined = rows.join(deleted.hint("merge"), same, "left")
 
     def without(all_lines: Column) -> Column:
         numbers = F.sequence(F.lit(1), F.size(all_lines))
