@@ -165,8 +165,7 @@ SNAPSHOT_GAPS_SQL = (
 def order_lines_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current order lines: per (order, product) key, only the latest landing's rows.
 
-    Loads all but the last ingestion date in one merge, merges the last date,
-    then merges it again to show the rerun changes nothing.
+    Loads all but the last ingestion date in one merge, then merges the last date.
     """
     orders = inputs.orders(spark, tables_dir)
     keys = ["pedido_id", "product_id"]
@@ -174,8 +173,7 @@ def order_lines_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_root(spark, "order_lines_latest")
     current = _store(spark, latest_landing(orders.limit(0), orders.where(F.col("ingest_date").isin(dates[:-1])), keys, "ingest_date"), root, 1)
     newest = orders.where(F.col("ingest_date") == dates[-1])
-    current = _store(spark, latest_landing(current, newest, keys, "ingest_date"), root, 2)
-    return _store(spark, latest_landing(current, newest, keys, "ingest_date"), root, 3)
+    return _store(spark, latest_landing(current, newest, keys, "ingest_date"), root, 2)
 
 
 ORDER_LINES_LATEST_SQL = """

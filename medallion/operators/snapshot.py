@@ -6,13 +6,11 @@ anything. :func:`join_snapshot` serves both from one join: each snapshot row is
 numbered within its key (``1..n``), so the enriched rows keep every copy and
 the check keeps only copy 1 (or the unmatched row, whose number is null).
 
-Scale notes: numbering needs the snapshot partitioned by its key, which is the
-same partitioning the join needs, so Spark shuffles the snapshot once. The
-fact side is shuffled by the key unless the snapshot is small enough for
-Spark's size-checked broadcast. Adaptive skew handling can't split a hot fact key
-here, because the numbering stands between the snapshot's shuffle and the join.
-Where only the existence of keys matters, :func:`medallion.plans.quality.tag_orders`
-spreads hot keys over several tasks.
+Scale notes: the snapshot is shuffled twice, once to number its rows and once for
+the join, so that adaptive execution can split a hot fact key over several tasks.
+The fact side is shuffled once, by the key, unless the snapshot is small enough
+for Spark's size-checked broadcast. Where only the existence of keys matters,
+:func:`medallion.plans.quality.tag_orders` moves less data.
 """
 
 from __future__ import annotations
@@ -47,7 +45,12 @@ def join_snapshot(facts: DataFrame, snapshot: DataFrame, keys: list[str], copy_c
     ``copy_col`` = 1..n; a fact with no match (or a null key) yields one row
     with ``copy_col`` null and null snapshot columns. Matching is exact text.
     """
-    return facts.join(number_copies(snapshot, keys, copy_col), on=keys, how="left")
+    # The hash adds nothing to the match, but makes Spark shuffle the numbered snapshot for
+    # the join itself, which lets adaptive execution split the facts of a hot key.
+    key_hash = F.xxhash64(*keys)
+    numbered = number_copies(snapshot, keys, copy_col).withColumn("_key_hash", key_hash)
+    joined = facts.withColumn("_key_hash", key_hash).join(numbered, on=[*keys, "_key_hash"], how="left")
+    return joined.drop("_key_hash")
 
 
 def first_copy(copy_cols: list[str]) -> Column:
