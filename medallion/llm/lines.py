@@ -1,9 +1,9 @@
 """Delete runs of lines that already occurred earlier in the corpus.
 
-Blank lines are passed over, outer white space of a line is ignored, and each pair of
-neighbouring lines is hashed. Of every ``window`` neighbouring pairs the one with the
-smallest hash is a fingerprint, so any two equal runs of ``window + 1`` lines or more share
-one. Each fingerprint is joined to its first place in the corpus only, the match is extended
+A run counts from three lines or fifty words on. The shortest such window from each line on
+is taken, blank lines aside, and the line with the smallest hash in it is its fingerprint, so
+equal windows have equal fingerprints. Windows whose fingerprint occurs once in the corpus go.
+Each other one is joined to the first place with the same lines, the match is extended
 both ways line by line, and the later run is deleted. Documents are ordered by id. The first
 place of a line is never deleted, so no line vanishes from the corpus.
 
@@ -30,22 +30,25 @@ def _numbers(first: int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _fingerprints(hashes: Column, window: int) -> Column:
-    """(hash, at) of the smallest line pair in each window of line pairs."""
-    pairs = F.transform(
-        _numbers(1, F.size(hashes) - 1),
-        lambda i: F.struct(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)).alias("hash"), i.alias("at")),
-    )
+def _windows(hashes: Column, words: Column, run_lines: int, run_words: int) -> Column:
+    """(least, run) for each window: the hash and position of its fingerprint, and a hash of all its lines."""
+
+    def from_line(i: Column) -> Column:
+        too_short = F.filter(
+            F.array(*map(F.lit, range(1, run_lines))),
+            lambda k: F.aggregate(F.slice(words, i, k), F.lit(0), lambda a, x: a + x) < run_words,
+        )
+        return _let(F.size(too_short) + 1, lambda n: F.when(i + n - 1 <= F.size(hashes), window(i, F.slice(hashes, i, n))))
 
-    def least(pairs: Column) -> Column:
-        starts = _numbers(1, F.greatest(F.size(pairs) - (window - 1), F.least(F.size(pairs), F.lit(1))))
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(pairs, i, window))))
+    def window(i: Column, lines: Column) -> Column:
+        least = F.array_min(F.transform(lines, lambda x, k: F.struct(x.alias("hash"), (i + k).alias("at"))))
+        return F.struct(least.alias("least"), F.xxhash64(lines).alias("run"))
 
-    return _let(pairs, least)
+    return F.filter(F.transform(_numbers(1, F.size(hashes)), from_line), lambda w: w.isNotNull())
 
 
-def _matching_lines(own: Column, other: Column, shift: Column) -> Column:
-    """Positions in ``own`` that lie in runs of two or more lines equal to ``other`` moved by ``shift``."""
+def _matching_lines(own: Column, words: Column, other: Column, shift: Column, run_lines: int, run_words: int) -> Column:
+    """Positions in ``own`` that lie in long enough runs of lines equal to ``other`` moved by ``shift``."""
     size = F.size(own)
     breaks = F.filter(
         F.sequence(F.lit(0), size + 1),
@@ -55,23 +58,36 @@ def _matching_lines(own: Column, other: Column, shift: Column) -> Column:
         breaks,
         lambda x: F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
     )
+
+    def long_enough(r: Column) -> Column:
+        count = r["b"] - r["a"] - 1
+        total = F.aggregate(F.slice(words, r["a"] + 1, count), F.lit(0), lambda a, x: a + x)
+        return (count >= run_lines) | ((count > 0) & (total >= run_words))
+
     return F.flatten(
-        F.transform(F.filter(runs, lambda r: r["b"] - r["a"] > 2), lambda r: F.sequence(r["a"] + 1, r["b"] - 1))
+        F.transform(
+            F.filter(F.filter(runs, lambda r: r["b"] - r["a"] > 1), long_enough), lambda r: F.sequence(r["a"] + 1, r["b"] - 1)
+        )
     )
 
 
-def repeated_lines(lines: DataFrame, window: int = 2) -> DataFrame:
+def repeated_lines(lines: DataFrame, run_lines: int = 3, run_words: int = 50) -> DataFrame:
     """(id, version, lines): positions to delete, for each document of ``lines`` that has any.
 
-    ``lines`` has one row per document: ``id``, ``version`` and ``hashes``, its line hashes.
+    ``lines`` has one row per document: ``id``, ``version``, and for each of its lines the
+    hash in ``hashes`` and the number of words in ``words``.
     """
-    marks = lines.select("id", "version", F.explode(_fingerprints(F.col("hashes"), window)).alias("mark"))
-    marks = marks.select("id", "version", "mark.hash", "mark.at")
+    windows = lines.select("id", "version", _windows(F.col("hashes"), F.col("words"), run_lines, run_words).alias("windows"))
+    fingerprints = windows.select(F.explode(F.array_distinct(F.transform("windows", lambda w: w["least"]))).alias("least"))
+    recurring = fingerprints.groupBy("least.hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    marks = windows.select("id", "version", F.explode("windows").alias("w"))
+    marks = marks.select("id", "version", F.col("w.least.hash").alias("hash"), F.col("w.least.at").alias("at"), "w.run")
     place = F.struct("id", "version", "at")
-    first = marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # A fingerprint that recurs in its own document is matched with the place before it there.
-    before = F.lag("at").over(Window.partitionBy("id", "version", "hash").orderBy("at"))
-    joined = salted_lookup(marks.withColumn("before", before), first, "hash", place, "inner")
+    marks = stored(salted_lookup(marks, recurring, "hash", place, "inner").drop("hash"), "windows")
+    first = marks.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A window that recurs in its own document is matched with the place before it there.
+    before = F.lag("at").over(Window.partitionBy("id", "version", "run").orderBy("at"))
+    joined = salted_lookup(marks.withColumn("before", before), first, "run", place, "inner")
     other = F.when(F.col("before").isNotNull(), F.struct("id", "version", F.col("before").alias("at"))).otherwise(F.col("first"))
     matches = joined.withColumn("other", other).where(F.col("other") < place)
     matches = stored(
@@ -82,30 +98,37 @@ def repeated_lines(lines: DataFrame, window: int = 2) -> DataFrame:
         ).distinct(),
         "matches",
     )
-    hashes = lines.select(F.struct("id", "version").alias("doc"), "hashes")
-    found = matches.join(hashes.withColumnRenamed("hashes", "own"), "doc")
-    found = found.join(hashes.select(F.col("doc").alias("earlier"), F.col("hashes").alias("other")), "earlier")
-    positions = _matching_lines(F.col("own"), F.col("other"), F.col("shift"))
+    texts = lines.select(F.struct("id", "version").alias("doc"), "hashes", "words")
+    found = matches.join(texts.withColumnRenamed("hashes", "own"), "doc")
+    found = found.join(texts.select(F.col("doc").alias("earlier"), F.col("hashes").alias("other")), "earlier")
+    positions = _matching_lines(F.col("own"), F.col("words"), F.col("other"), F.col("shift"), run_lines, run_words)
     deleted = found.select("doc", positions.alias("lines")).groupBy("doc").agg(F.collect_set("lines").alias("lines"))
     return deleted.select("doc.id", "doc.version", F.array_distinct(F.flatten("lines")).alias("lines"))
 
 
-def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_lines: int = 3, run_words: int = 50
+) -> DataFrame:
     """``df`` with later repeated runs of lines taken out of its text.
 
-    Runs of ``window + 1`` lines or more are always found, shorter ones may be. A null text
-    stays null, and a document of which nothing is left gets an empty text. Rows that repeat
-    an id and text count as one document. Null ids come first in the order. All columns are
-    returned, with their types and order; their names may be any.
+    A run has ``run_lines`` lines (two at least) or ``run_words`` words, separated by spaces;
+    shorter repeats stay. A null text stays null, and a document of which nothing is left gets
+    an empty text. Rows that repeat an id and text count as one document. Null ids come first
+    in the order. All columns are returned, with their types and order; their names may be any.
     """
     names = [f"c{k}" for k in range(len(df.columns))]
     id_name, text_name = names[df.columns.index(id_col)], names[df.columns.index(text_col)]
     rows = df.toDF(*names).withColumn("version", F.xxhash64(text_name))
     split = F.split(F.col(text_name), "\n")
     shown = F.filter(F.transform(split, lambda x: F.trim(x)), lambda x: x != "")
-    lines = rows.select(F.col(id_name).alias("id"), "version", F.transform(shown, lambda x: F.xxhash64(x)).alias("hashes"))
-    lines = stored(lines.where("size(hashes) > 1").distinct(), "lines")
-    deleted = stored(repeated_lines(lines, window), "repeated")
+    lines = rows.select(F.col(id_name).alias("id"), "version", shown.alias("shown")).select(
+        "id",
+        "version",
+        F.transform("shown", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.transform("shown", lambda x: F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"),
+    )
+    lines = stored(lines.where("size(hashes) > 0").distinct(), "lines")
+    deleted = stored(repeated_lines(lines, run_lines, run_words), "repeated")
     deleted = deleted.select(F.col("id").alias("deleted_id"), F.col("version").alias("deleted_version"), F.col("lines"))
     same = F.col("deleted_id").eqNullSafe(F.col(id_name)) & (F.col("version") == F.col("deleted_version"))
     # Joined by a merge at every size, so that what a run needs grows evenly with its input.

@@ -94,3 +94,27 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     [short] = [t for i, t in texts if i == 4]
     assert short.startswith("same\n") and short.endswith("last") and short.count("same") < 6
     assert lines.drop_repeated_lines(frame(spark, [])).count() == 0
+
+
+def test_every_window_of_lines_seen_before_goes_whole(spark):
+    rng = random.Random(6)
+    words = [60, 60, 20, 20, 20, *[5] * 9]
+    docs = {k: rng.choices(range(len(words)), k=rng.randint(1, 9)) for k in range(80)}
+    seen_windows, seen_lines, due, allowed = set(), set(), {}, {}
+    for doc, own in docs.items():
+        due[doc], allowed[doc] = set(), set()
+        for i, line in enumerate(own):
+            for n in (1, 2, 3):
+                window = tuple(own[i : i + n])
+                if len(window) == n and (n == 3 or sum(words[x] for x in window) >= 50):
+                    due[doc] |= set(range(i + 1, i + n + 1)) if window in seen_windows else set()
+                    seen_windows.add(window)
+                    break
+            allowed[doc] |= {i + 1} if line in seen_lines else set()
+            seen_lines.add(line)
+    rows = [(k, 0, own, [words[x] for x in own]) for k, own in docs.items()]
+    frame = spark.createDataFrame(rows, "id long, version long, hashes array<long>, words array<int>").repartition(3)
+    got = {r.id: set(r.lines) for r in lines.repeated_lines(frame).collect()}
+    assert any(due.values())
+    for doc in docs:
+        assert due[doc] <= got.get(doc, set()) <= allowed[doc]
