@@ -214,18 +214,26 @@ def gold_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.restate(spark, b, root, customers, products)
 
 
-_CORRECTED_GOLD_SQL = GOLD_SQL.replace("clientes_raw", "clientes_novos").replace("produtos_raw", "produtos_novos")
-
-GOLD_RESTATEMENT_DIFF_SQL = f"""
-WITH clientes_novos AS (
+# Snapshots with their corrected dates replaced, and those dates.
+_CORRECTED_SNAPSHOTS_SQL = """
+clientes_novos AS (
     SELECT * FROM clientes_raw WHERE ingest_date NOT IN (SELECT ingest_date FROM clientes_corrigidos)
     UNION ALL BY NAME SELECT * FROM clientes_corrigidos),
 produtos_novos AS (
     SELECT * FROM produtos_raw WHERE ingest_date NOT IN (SELECT ingest_date FROM produtos_corrigidos)
     UNION ALL BY NAME SELECT * FROM produtos_corrigidos),
-datas AS (SELECT ingest_date FROM clientes_corrigidos UNION SELECT ingest_date FROM produtos_corrigidos),
+datas AS (SELECT ingest_date FROM clientes_corrigidos UNION SELECT ingest_date FROM produtos_corrigidos)
+"""
+
+
+def _with_corrections(sql: str) -> str:
+    return sql.replace("clientes_raw", "clientes_novos").replace("produtos_raw", "produtos_novos")
+
+
+GOLD_RESTATEMENT_DIFF_SQL = f"""
+WITH {_CORRECTED_SNAPSHOTS_SQL},
 a AS (SELECT * FROM ({GOLD_SQL}) WHERE data IN (SELECT ingest_date FROM datas)),
-d AS (SELECT * FROM ({_CORRECTED_GOLD_SQL}) WHERE data IN (SELECT ingest_date FROM datas))
+d AS (SELECT * FROM ({_with_corrections(GOLD_SQL)}) WHERE data IN (SELECT ingest_date FROM datas))
 SELECT data, uf, categoria,
     CASE WHEN a.qtd_pedidos IS NULL THEN 'nova' WHEN d.qtd_pedidos IS NULL THEN 'removida'
          ELSE 'alterada' END AS mudanca,
@@ -240,6 +248,28 @@ WHERE a.quantidade_total IS DISTINCT FROM d.quantidade_total
 """
 
 
+def quarantine_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill, then check the quarantined lines of dates with corrected snapshots again."""
+    root = fresh_root(spark, "reprocessed")
+    batch.backfill(spark, _batch_inputs(spark, tables_dir), root, fail_on_divergence=False)
+    customers = inputs.read_table(spark, tables_dir, "clientes_corrigidos")
+    products = inputs.read_table(spark, tables_dir, "produtos_corrigidos")
+    return corrections.reprocess_quarantine(spark, root, customers, products)
+
+
+QUARANTINE_REPROCESS_SQL = f"""
+WITH {_CORRECTED_SNAPSHOTS_SQL},
+antes AS (SELECT * FROM ({TAGGED_ORDERS_SQL})
+    WHERE motivo_rejeicao IS NOT NULL AND ingest_date IN (SELECT ingest_date FROM datas)),
+depois AS (SELECT DISTINCT ingest_date, cliente_id, product_id, quantidade, motivo_rejeicao
+    FROM ({_with_corrections(TAGGED_ORDERS_SQL)}))
+SELECT a.ingest_date AS data, a.pedido_id, a.cliente_id, a.product_id, a.quantidade, a.data_pedido,
+    a.motivo_rejeicao AS motivo_anterior, d.motivo_rejeicao
+FROM antes a JOIN depois d ON a.ingest_date = d.ingest_date AND a.cliente_id IS NOT DISTINCT FROM d.cliente_id
+    AND a.product_id IS NOT DISTINCT FROM d.product_id AND a.quantidade IS NOT DISTINCT FROM d.quantidade
+"""
+
+
 # --- catalog -----------------------------------------------------------------------
 
 

@@ -1,7 +1,8 @@
-"""Running dates again after the source sent their snapshots anew.
+"""What to do when the source sends snapshots of earlier dates anew.
 
-A corrected snapshot replaces the whole snapshot of its date. The dates concerned are
-run again in every layer, and their Gold is compared with what it was before.
+A corrected snapshot replaces the whole snapshot of its date. Either the dates concerned
+are run again in every layer and their Gold is compared with what it was before, or only
+their quarantined lines are checked again and moved into Silver where they now pass.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medallion.operators.snapshot import first_copy
 from medallion.plans import batch, sales
-from medallion.sources.lake import read_layer
-from medallion.sources.tables import GOLD
+from medallion.sources.lake import clear_partition, read_layer, write_layer
+from medallion.sources.tables import GOLD, QUARANTINE, SILVER, TableSpec
 from medallion.sources.workspace import fresh_root
 
 GOLD_KEYS = ["data", "uf", "categoria"]
@@ -28,6 +30,11 @@ def corrected(snapshot: DataFrame, corrections: DataFrame) -> DataFrame:
     return kept.select(*snapshot.columns).unionByName(corrections.select(*snapshot.columns))
 
 
+def corrected_dates(customers: DataFrame, products: DataFrame) -> list[str]:
+    both = customers.select("ingest_date").union(products.select("ingest_date"))
+    return sorted(r[0] for r in both.distinct().collect())
+
+
 def gold_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Groups that only one version of Gold has, or whose metrics differ between the two."""
     old = before.select(*GOLD_KEYS, *[F.col(m).alias(f"{m}_antes") for m in METRICS])
@@ -56,10 +63,68 @@ def restate(
     The earlier Gold of these dates is first copied to a folder of its own, since the
     rerun replaces it. Other dates aren't touched.
     """
-    both = customers.select("ingest_date").union(products.select("ingest_date"))
-    dates = sorted(r[0] for r in both.distinct().collect())
+    dates = corrected_dates(customers, products)
     earlier = f"{fresh_root(spark, 'gold_before')}/gold"
     read_layer(spark, GOLD, root, dates).write.parquet(earlier)
     renewed = batch.Inputs(inputs.orders, corrected(inputs.customers, customers), corrected(inputs.products, products))
     batch.run_batch(spark, renewed, root, dates, database, fail_on_divergence=False)
     return gold_changes(spark.read.parquet(earlier), read_layer(spark, GOLD, root, dates))
+
+
+def _stored_rows(spark: SparkSession, spec: TableSpec, root: str, dates: list[str]) -> dict[str, int]:
+    return {r[0]: r[1] for r in read_layer(spark, spec, root, dates).groupBy(spec.partition_col).count().collect()}
+
+
+def reprocess_quarantine(spark: SparkSession, root: str, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Check the quarantined lines of corrected dates again; those that now pass enter Silver.
+
+    Returns every such line with its earlier reasons and its new ones, null where it passed.
+    Lines that still fail stay in quarantine with their new reasons, lines already in Silver
+    stay as they are, and Gold of these dates is built anew. Running it again moves nothing.
+    Each date is reconciled before and after. A run that was stopped between its writes is
+    mended by :func:`restate`, which builds the dates from Raw.
+    """
+    dates = corrected_dates(customers, products)
+    quarantined, in_silver = (_stored_rows(spark, spec, root, dates) for spec in (QUARANTINE, SILVER))
+    lines = read_layer(spark, QUARANTINE, root, dates).select(
+        *[c for c in sales.QUARANTINE_COLUMNS if c in sales.ORDER_COLUMNS],
+        F.col("data").alias("ingest_date"),
+        F.lit(None).cast("timestamp_ntz").alias("recebido_em"),
+        F.col("motivo_rejeicao").alias("motivo_anterior"),
+    )
+    raw = batch.read_raw(spark, root, dates)
+    matched = sales.match_snapshots(
+        lines, corrected(raw.customers, customers), corrected(raw.products, products), keep=["motivo_anterior"]
+    )
+    # Stored first, since the quarantine it is read from is replaced below.
+    checked = f"{fresh_root(spark, 'rechecked')}/lines"
+    matched.write.parquet(checked)
+    matched = spark.read.parquet(checked)
+    line, passed = first_copy(["_customer_copy", "_product_copy"]), F.col("motivo_rejeicao").isNull()
+    totals = matched.groupBy("ingest_date").agg(
+        F.count_if(line).alias("lines"), F.count_if(line & ~passed).alias("left"), F.count_if(passed).alias("added")
+    )
+    totals = {r["ingest_date"]: r for r in totals.collect()}
+    if {d: r["lines"] for d, r in totals.items()} != quarantined:
+        raise RuntimeError("the lines checked again are not those in quarantine; nothing was changed")
+
+    write_layer(sales.silver_rows(matched), SILVER, root, append=True)
+    write_layer(sales.quarantine_rows(matched), QUARANTINE, root)
+    for d in (d for d, r in totals.items() if not r["left"]):
+        clear_partition(spark, QUARANTINE, root, d)
+    write_layer(sales.build_gold(read_layer(spark, SILVER, root, dates)), GOLD, root)
+
+    left, now_in_silver = (_stored_rows(spark, spec, root, dates) for spec in (QUARANTINE, SILVER))
+    wrong = [
+        d
+        for d, r in totals.items()
+        if left.get(d, 0) != r["left"] or now_in_silver.get(d, 0) != in_silver.get(d, 0) + r["added"]
+    ]
+    if wrong:
+        raise RuntimeError(f"Silver and quarantine don't hold the lines that were moved for {wrong}")
+    return matched.where(line).select(
+        F.col("ingest_date").alias("data"),
+        *[c for c in sales.QUARANTINE_COLUMNS if c in sales.ORDER_COLUMNS],
+        "motivo_anterior",
+        "motivo_rejeicao",
+    )

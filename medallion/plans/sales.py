@@ -98,16 +98,19 @@ def with_quantity(orders: DataFrame) -> DataFrame:
     return orders.withColumn("quantidade_num", parse_quantity(F.col("quantidade")))
 
 
-def match_snapshots(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def match_snapshots(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, keep: list[str] | tuple = ()
+) -> DataFrame:
     """Order lines joined to the same-date customer and product snapshot rows.
 
     The result holds, per order line, one row per pair of matching customer and
     product rows (or one row with nulls where a key matched nothing), plus
     ``quantidade_num`` and ``motivo_rejeicao``. It is the common input of
     :func:`tagged_orders` and :func:`silver_rows`; cache it when both are needed.
+    ``keep`` names further columns of the order lines to carry along.
     """
     joined = join_snapshot(
-        orders.select(*ORDER_COLUMNS),
+        orders.select(*ORDER_COLUMNS, *keep),
         customers.select(*CUSTOMER_COLUMNS),
         ["ingest_date", "cliente_id"],
         _CUSTOMER_COPY,

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from medallion.sources.tables import TableSpec
 
 
-def write_layer(df: DataFrame, spec: TableSpec, root: str) -> None:
+def write_layer(df: DataFrame, spec: TableSpec, root: str, append: bool = False) -> None:
     """Write ``df`` partitioned by the spec's partition column.
 
-    Only the partitions that receive rows are replaced. Rows are first gathered by
+    Only the partitions that receive rows are replaced; with ``append`` they keep their
+    rows and get these in addition. Rows are first gathered by
     partition value, and large values split, so that each partition gets few files.
     """
     (
@@ -30,7 +31,7 @@ def write_layer(df: DataFrame, spec: TableSpec, root: str) -> None:
         .write.format(spec.fmt)
         .options(**spec.write_options)
         .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
+        .mode("append" if append else "overwrite")
         .partitionBy(spec.partition_col)
         .save(spec.location(root))
     )

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from medallion.jobs import history, inputs
 from medallion.operators.history import latest_landing
 from medallion.operators.snapshot import join_snapshot
-from medallion.plans.corrections import corrected, gold_changes
+from medallion.plans import audit, batch
+from medallion.plans.corrections import corrected, gold_changes, reprocess_quarantine
+from medallion.sources.workspace import fresh_database_name, fresh_root
+from tests import sample
 from tests.conftest import data_dir
 from tests.helpers import as_multiset, spark_rows
 
@@ -67,3 +70,27 @@ def test_gold_changes_name_new_removed_and_changed_groups(spark):
     after = [("1", "MG", "x", 2, 2.0, 1, 2.0), ("1", "SP", "x", 1, 2.0, 0, None), ("1", " pe", "x", 1, 2.0, 1, 2.0)]
     found = gold_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema))
     assert {(r.uf, r.mudanca) for r in found.collect()} == {("MG", "alterada"), ("PE", "removida"), (" pe", "nova")}
+
+
+def test_quarantined_lines_that_pass_move_to_silver_once(spark):
+    root, database = fresh_root(spark, "requarantine"), fresh_database_name("requarantine")
+    batch.run_daily_batch(spark, sample.inputs(spark), root, sample.DATE, database)
+    renewed = sample.inputs(spark, customers=[*sample.CUSTOMERS, ("C777", "Sorveteria Ipe", "PA")])
+    products = renewed.products.limit(0)
+    changed = {
+        "P013": None,
+        "P015": "quantidade <= 0",
+        "P016": "product_id inexistente",
+        "P017": "quantidade <= 0; product_id inexistente",
+    }
+    got = reprocess_quarantine(spark, root, renewed.customers, products).collect()
+    assert {r.pedido_id: r.motivo_anterior for r in got} == sample.REASONS
+    assert {r.pedido_id: r.motivo_rejeicao for r in got} == {**sample.REASONS, **changed}
+    again = reprocess_quarantine(spark, root, renewed.customers, products).collect()
+    assert {r.pedido_id for r in again} == sample.REASONS.keys() - {"P013"}
+    spark.catalog.refreshTable(f"{database}.fato_vendas")
+    spark.catalog.refreshTable(f"{database}.pedidos_rejeitados")
+    spark.catalog.refreshTable(f"{database}.vendas_uf_categoria")
+    assert [tuple(r) for r in audit.reconcile(spark, database, sample.DATE).collect()] == [(17, 11, 6, 17, "OK")]
+    gold = {(r.uf, r.categoria): r.valor_total_vendas for r in audit.sales_report(spark, database, sample.DATE).collect()}
+    assert gold["PA", "Mercearia"] == 47.25
