@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import functions as F
 
 from medallion.functions.csvline import split_fields
@@ -39,3 +41,23 @@ def test_very_long_quoted_field(spark):
     df = spark.createDataFrame([(f'a,"{long}""",b',)], "line string")
     ok, fields = split_fields(F.col("line"), 3)
     assert tuple(df.select(ok, *fields).first()) == (True, "a", long + '"', "b")
+
+
+def test_an_order_day_is_emitted_once_when_it_closes(spark):
+    root = fresh_root(spark, "closing")
+    out = f"{root}/out"
+    seen = []
+    # The sample's orders are of 23 to 25 September; they close on 27 to 29 September.
+    for d in ["2026-09-25", "2026-09-26", "2026-09-27", "2026-09-30"]:
+        landed = sample.inputs(spark, date=d)
+        landed.orders.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = streams.order_stream(spark, f"{root}/landing")
+        dates = [sample.inputs(spark, date=x) for x in ("2026-09-25", "2026-09-26", "2026-09-27", "2026-09-30")]
+        customers, products = (
+            reduce(lambda a, b: a.unionByName(b), [getattr(x, name) for x in dates]) for name in ("customers", "products")
+        )
+        streams.start_closed_days(stream, customers, products, out).awaitTermination()
+        seen.append({r.data_pedido.day: r.linhas for r in streams.read_closed_days(spark, out).collect()})
+    assert seen == [{}, {}, {23: 6}, {23: 6, 24: 12, 25: 9}]
+    days = {r.data_pedido.day: (r.linhas, r.linhas_atrasadas) for r in streams.read_order_days(spark, out).collect()}
+    assert days == {23: (6, 6), 24: (12, 4), 25: (9, 3)}
