@@ -163,8 +163,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Classifier:
     votes = voter_hits(passages, voters)
     posterior = label_model(votes, voter_hits(texts, voters), np.asarray(toxic))
     bias, weights = logistic_fit(votes, posterior)
-    # A weight below one can't decide on any text, so its voter needn't be asked.
-    return Classifier(bias, {v: float(w) for v, w in zip(voters, weights) if w >= 1})
+    # Small weights count too: voters that fire together share one strong weight.
+    return Classifier(bias, dict(zip(voters, weights.tolist())))
 
 
 def toxicity(text: Column, model: Classifier) -> Column:

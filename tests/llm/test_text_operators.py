@@ -87,6 +87,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit([], np.array([])).scores(["anything"])[0] < 0.1
 
 
+def test_toxic_words_that_only_occur_together():
+    rng = random.Random(5)
+    marks = np.array([k % 5 == 0 for k in range(900)]).astype(int)
+    texts = []
+    for mark in marks:
+        words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(60)]
+        texts.append(" ".join(words[:20] + ["zorgfaced plonkerish grubwitted"] * mark + words[20:]))
+    model = toxicity.fit(texts[:600], marks[:600])
+    assert ((model.scores(texts[600:]) >= 0.7) == marks[600:]).all()
+
+
 def test_tokens_equal_the_library(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
