@@ -111,8 +111,9 @@ def nearest(
 
     Ids are integers; ties go to the smaller id, and a query never finds its own id. Rows
     with a null id or an unusable vector take no part, and vectors only meet queries of
-    their own length. Queries pass each shard's tree in blocks, so memory holds one shard
-    and one block. Other columns are ignored.
+    their own length. A row that repeats an id with the same vector counts once; an id with
+    several vectors can be found by each of them. Queries pass each shard's tree in blocks,
+    so memory holds one shard and one block. Other columns are ignored.
     """
 
     def rows_of(df: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ def nearest(
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     sizes = stored(rows_of(vectors).groupBy("dim").agg(F.count("*").alias("n"), F.max(length).alias("longest")), "sizes")
     sizes = sizes.withColumn("shards", F.ceil(F.col("n") / shard_rows).cast("int"))
-    data = rows_of(vectors).join(F.broadcast(sizes), "dim")
+    # Repeats would take up places among the best of a shard.
+    data = rows_of(vectors).distinct().join(F.broadcast(sizes), "dim")
     data = data.withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")).withColumn("kind", F.lit(0))
     asked = rows_of(queries).join(F.broadcast(sizes), "dim")
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).withColumn("kind", F.lit(1))

@@ -67,6 +67,19 @@ def test_neighbours_equal_brute_force(spark):
         assert found == order[:20]
 
 
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(200, 4))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors) for _ in range(30 if k < 20 else 2)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in neighbours.nearest(df, df.where("vec_id % 20 = 0"), k=20).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.id)
+    for query in range(0, 200, 20):
+        order = np.argsort(-(vectors * vectors[query]).sum(axis=1))
+        assert got[query] == order[order != query][:20].tolist()
+
+
 def test_pipeline_stages(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = read_table(spark, tables, "documents")
