@@ -23,6 +23,7 @@ from medallion.llm.tables import read_table, stored
 
 LEAF = 512
 QUERY_BLOCK = 512
+PAIR_BLOCK = 2048
 ROUNDING = 1e-9
 
 
@@ -36,6 +37,8 @@ class Shard:
         first = np.flatnonzero(new)
         copies = np.diff(np.append(first, len(ids)))
         self.ids = [ids[order[a : a + min(n, k + 1)]] for a, n in zip(first, copies)]
+        # The smallest id of each entry, and the one that stands in for it when a query has that id.
+        self.first, self.second = np.array([i[0] for i in self.ids]), np.array([i[:2][-1] for i in self.ids])
         self.vectors = vectors[order[first]]
         rest = np.sqrt(np.maximum(longest**2 - (self.vectors**2).sum(axis=1), 0))
         self.points = np.hstack([self.vectors, rest[:, None]])
@@ -54,27 +57,45 @@ class Shard:
     def search(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query id, vector id, score) of the ``k`` best of this shard for each query."""
         lengths = (queries**2).sum(axis=1)
+        rounding = ROUNDING * (lengths + self.longest**2)
         extended = np.hstack([queries, np.zeros((len(queries), 1))])
-        # One entry more than asked for, since a query may meet itself.
-        keep = min(self.k + 1, len(self.points))
+        keep = min(self.k, len(self.points))
         best = np.full((len(queries), keep), -np.inf)
         rows = np.zeros((len(queries), keep), np.int64)
 
+        def meet(node: np.ndarray, who: np.ndarray) -> None:
+            scores = queries[who] @ self.vectors[node].T
+            # An entry that holds nothing but the query's own id.
+            scores[(self.second[node] == self.first[node]) & (self.first[node] == query_ids[who, None])] = -np.inf
+            better = scores.max(axis=1) >= best[who].min(axis=1) - rounding[who]
+            who, scores = who[better], scores[better]
+            cut = np.partition(np.hstack([best[who], scores]), -keep, axis=1)[:, -keep] - rounding[who]
+            q, column = np.nonzero((scores >= cut[:, None]) & (scores > -np.inf))
+            # Products of matrices round equal scores differently, so what may stay is computed pair by pair.
+            exact = [
+                (self.vectors[node[column[i : i + PAIR_BLOCK]]] * queries[who[q[i : i + PAIR_BLOCK]]]).sum(axis=1)
+                for i in range(0, len(q), PAIR_BLOCK)
+            ]
+            q = np.concatenate([np.repeat(np.arange(len(who)), keep), q])
+            score, entry = np.concatenate([best[who].ravel(), *exact]), np.concatenate([rows[who].ravel(), node[column]])
+            lead = np.where(self.first[entry] == query_ids[who[q]], self.second[entry], self.first[entry])
+            order = np.lexsort((lead, -score, q))
+            place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
+            top = order[place < keep]
+            best[who], rows[who] = score[top].reshape(-1, keep), entry[top].reshape(-1, keep)
+
         def visit(node, who: np.ndarray) -> None:
             if not len(who):
                 return
             if isinstance(node, np.ndarray):
-                scores = np.hstack([best[who], queries[who] @ self.vectors[node].T])
-                found = np.hstack([rows[who], np.broadcast_to(node, (len(who), len(node)))])
-                top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-                best[who], rows[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
+                meet(node, who)
                 return
             vantage, inner, outer, near, away = node
             far = np.sqrt(np.maximum(((extended[who] - vantage) ** 2).sum(axis=1), 0))
             inside = far < (inner + outer) / 2
             visit(near, who[inside])
             visit(away, who[~inside])
-            worst = lengths[who] + self.longest**2 - 2 * (best[who].min(axis=1) - ROUNDING)
+            worst = lengths[who] + self.longest**2 - 2 * (best[who].min(axis=1) - rounding[who])
             reach = np.sqrt(np.maximum(worst, 0)) / self.relax
             visit(away, who[inside & (outer - far <= reach)])
             visit(near, who[~inside & (far - inner <= reach)])
@@ -83,9 +104,8 @@ class Shard:
         out = []
         for q, query_id in enumerate(query_ids):
             entries = rows[q][best[q] > -np.inf]
-            scores = (self.vectors[entries] * queries[q]).sum(axis=1)
-            ids = np.concatenate([self.ids[e] for e in entries])
-            scores = np.repeat(scores, [len(self.ids[e]) for e in entries])
+            ids = np.concatenate([self.ids[0][:0], *(self.ids[e] for e in entries)])
+            scores = np.repeat(best[q][: len(entries)], [len(self.ids[e]) for e in entries])
             ids, scores = ids[ids != query_id], scores[ids != query_id]
             top = np.lexsort((ids, -scores))[: self.k]
             out.append((np.full(len(top), query_id), ids[top], scores[top]))

@@ -80,6 +80,18 @@ def test_repeated_rows_count_once(spark):
         assert got[query] == order[order != query][:20].tolist()
 
 
+def test_ties_of_different_vectors_go_to_the_smaller_id():
+    rng = np.random.default_rng(3)
+    for step in (1.0, 0.1):
+        vectors = np.unique(rng.integers(0, 3, (3000, 8)), axis=0) * step
+        ids = rng.permutation(len(vectors))
+        shard = neighbours.Shard(ids, vectors, np.sqrt((vectors**2).sum(axis=1).max()), k=20, relax=1.0)
+        query_ids, found, _ = shard.search(ids[:50], vectors[:50])
+        for query, vector in zip(ids[:50], vectors[:50]):
+            order = np.lexsort((ids, -(vectors * vector).sum(axis=1)))
+            assert found[query_ids == query].tolist() == [k for k in ids[order] if k != query][:20]
+
+
 def test_pipeline_stages(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = read_table(spark, tables, "documents")
