@@ -14,7 +14,8 @@ non-overlapping ones of their kind in the text:
 * ``phone``: a plus sign and 8 to 15 digits.
 
 Two further kinds are marked as not base: ``login``, the user part of an address such as
-``scheme://user:password@host``, and ``iban``, a bank account number with valid check digits.
+``scheme://user:password@host``, and ``iban``, a bank account number with valid check digits
+and the length that its country uses.
 """
 
 from __future__ import annotations
@@ -40,6 +41,32 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@]+(?=@[A-Za-z0-9\[])")
 IBAN = re.compile(r"[\s:#.]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Z0-9])")
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 @cache
@@ -68,6 +95,19 @@ def iban_valid(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_end(run: str) -> int:
+    """Where the valid account number at the start of ``run`` ends, or 0.
+
+    Words in capitals or digits may follow it. Where the country's length isn't known, the
+    longest valid reading counts.
+    """
+    for end in reversed([m.start() for m in WORD_END.finditer(run)]):
+        account = run[:end].replace(" ", "")
+        if len(account) == IBAN_LENGTHS.get(account[:2], len(account)) and iban_valid(account):
+            return end
+    return 0
+
+
 def _run_start(text: str, at: int, floor: int, digits_and: str) -> int:
     """Start of the digit run around ``at``; ``digits_and`` are single characters allowed between digits."""
     while True:
@@ -119,9 +159,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
                 spans[kind].append(user.span())
                 done[kind] = user.end()
         elif account := IBAN.match(text, last + 1):
-            if iban_valid(account.group(1).replace(" ", "")):
-                spans[kind].append(account.span(1))
-                done[kind] = account.end()
+            if size := account_end(account.group(1)):
+                done[kind] = account.start(1) + size
+                spans[kind].append((account.start(1), done[kind]))
     return [(kind, a, b, kind in BASE_KINDS) for kind, found in spans.items() for a, b in found]
 
 

@@ -53,6 +53,16 @@ def test_further_spans_and_nulls(spark):
     assert [len(r[0]) for r in df.select(pii.personal_data(F.col("text"))).collect()] == [0, 0, 1]
 
 
+def test_accounts_before_words_in_capitals():
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    for text in (
+        f"IBAN {german} BIC COBADEFFXXX IBAN: {british} EUR 100",
+        f"IBAN {german} IBAN {british}",
+        f"IBAN {german}\nIBAN {british} 12 A B C D E F G H I J K L M N O P",
+    ):
+        assert [text[a:b] for kind, a, b, _ in pii.find_spans(text) if kind == "iban"] == [german, british]
+
+
 def test_items_are_found_in_long_documents(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
