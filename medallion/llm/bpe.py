@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts, with joins of separately encoded halves.
 
-A text is encoded piece by piece: a space before a visible character always begins a new
-piece, and ids of pieces seen before are remembered. A text or piece that is longer than
+A short text is encoded piece by piece: a space before a visible character always begins a
+new piece, and ids of pieces seen before are remembered. A text that is longer than
 ``LEAF`` characters is cut in halves, over and over, the leaves are encoded together in
 parallel, and the halves are joined again from the bottom up. At each join a window around
 it is encoded anew and grown until its first ids agree with those of the left half and its
@@ -82,19 +82,20 @@ class Codec:
             self.known.clear()
         out = []
         for text in texts:
+            if len(text) > LEAF:
+                out.append(self.halved(text).astype("<u4").tobytes())
+                continue
             first, *rest = PIECE.split(text)
             out.append(b"".join((self.piece(first), *map(self.known.__getitem__, rest))))
         return out
 
     def piece(self, piece: str) -> bytes:
-        if len(piece) > LEAF:
-            return self.unsplit(piece).astype("<u4").tobytes()
         if self.short and not any(s in piece for s in self.special):
             return np.array(self.short.encode_ordinary(piece), "<u4").tobytes()
         return self.plain([piece])[0].tobytes()
 
-    def unsplit(self, text: str) -> np.ndarray:
-        """Ids of a long text in which no piece ends, by joining halves."""
+    def halved(self, text: str) -> np.ndarray:
+        """Ids of a long text, by joining halves."""
         count = 1 << max(0, (len(text) - 1).bit_length() - LEAF.bit_length() + 1)
         cuts = [len(text) * k // count for k in range(count + 1)]
         parts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -131,9 +132,7 @@ class _Remembered(dict):
         self.codec = codec
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.codec.piece(" " + piece)
-        if len(piece) <= LEAF:
-            self[piece] = ids
+        self[piece] = ids = self.codec.piece(" " + piece)
         return ids
 
 

@@ -122,4 +122,15 @@ def test_tokens_equal_the_library(spark, monkeypatch):
     monkeypatch.setattr(bpe, "LEAF", 32)
     with open(path, encoding="utf-8") as f:
         codec = bpe.Codec(f.read())
-    assert [codec.unsplit(t).tolist() for t in texts[:-1] if t] == [w for w, t in zip(want, texts[:-1]) if t]
+    assert [codec.halved(t).tolist() for t in texts[:-1] if t] == [w for w, t in zip(want, texts[:-1]) if t]
+
+
+def test_long_texts_are_joined_from_halves(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        codec = bpe.Codec(f.read())
+    joins, join = [], codec.join
+    monkeypatch.setattr(codec, "join", lambda *parts: joins.append(1) or join(*parts))
+    text = "Many short words, and 12 numbers.\n" * 3000
+    assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == codec.plain([text])[0].tolist()
+    assert joins
