@@ -1,7 +1,8 @@
 """Delete runs of lines that already occurred earlier in the corpus.
 
-A run counts from three lines or fifty words on. The shortest such window from each line on
-is taken, blank lines aside, and the line with the smallest hash in it is its fingerprint, so
+A run counts from three lines or fifty words on. The shortest such windows that begin and
+that end at each line are taken, blank lines aside, so that every line of a repeated run is in
+a window that lies within the run. In each window the line with the smallest hash is its fingerprint, so
 equal windows have equal fingerprints. Windows whose fingerprint occurs once in the corpus go.
 Each other one is joined to the first place with the same lines, the match is extended
 both ways line by line, and the later run is deleted. Documents are ordered by id. The first
@@ -40,11 +41,22 @@ def _windows(hashes: Column, words: Column, run_lines: int, run_words: int) -> C
         )
         return _let(F.size(too_short) + 1, lambda n: F.when(i + n - 1 <= F.size(hashes), window(i, F.slice(hashes, i, n))))
 
+    def to_line(i: Column) -> Column:
+        def start(n: Column) -> Column:
+            return F.greatest(i - n + 1, F.lit(1))
+
+        too_short = F.filter(
+            F.array(*map(F.lit, range(1, run_lines))),
+            lambda k: F.aggregate(F.slice(words, start(k), F.least(k, i)), F.lit(0), lambda a, x: a + x) < run_words,
+        )
+        return _let(F.size(too_short) + 1, lambda n: F.when(n <= i, window(start(n), F.slice(hashes, start(n), n))))
+
     def window(i: Column, lines: Column) -> Column:
         least = F.array_min(F.transform(lines, lambda x, k: F.struct(x.alias("hash"), (i + k).alias("at"))))
         return F.struct(least.alias("least"), F.xxhash64(lines).alias("run"))
 
-    return F.filter(F.transform(_numbers(1, F.size(hashes)), from_line), lambda w: w.isNotNull())
+    numbers = _numbers(1, F.size(hashes))
+    return F.filter(F.array_union(F.transform(numbers, from_line), F.transform(numbers, to_line)), lambda w: w.isNotNull())
 
 
 def _matching_lines(own: Column, words: Column, other: Column, shift: Column, run_lines: int, run_words: int) -> Column:

@@ -118,3 +118,11 @@ def test_every_window_of_lines_seen_before_goes_whole(spark):
     assert any(due.values())
     for doc in docs:
         assert due[doc] <= got.get(doc, set()) <= allowed[doc]
+
+
+def test_short_lines_at_the_end_of_a_repeated_run_go_too(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    for run in ([passage, "one", "two"], ["one", "two", passage]):
+        texts = [["first", passage, "last"], ["a", *run, "b"], ["c", *run, "d"]]
+        got = lines.drop_repeated_lines(frame(spark, [(k, "\n".join(t)) for k, t in enumerate(texts)])).collect()
+        assert {r.doc_id: r.text for r in got}[2] == "c\nd"
