@@ -2,14 +2,15 @@
 
 An item counts as found when at least ``threshold`` of its distinct word shingles stand in
 one document, however long the document is. Every item gets a MinHash sketch of its
-shingles. Items are partitioned by size, and each partition has its own number of hash
-functions: items with no more shingles than that are sketched whole, and for larger ones
-the chance that a document holding the threshold share has none of the sketched shingles
-stays below one in a billion. Documents are probed with all their shingles for the sketched
+shingles, with as many hash functions as keep the chance that a document holding the
+threshold share has none of the sketched shingles below one in a billion. Very large items get
+one for each doubling of their size if that is more. Items with no more shingles than
+functions are sketched whole. Documents are probed with all their shingles for the sketched
 ones, and the pairs found that way are verified by exact containment of the shingle texts.
 
 Words are separated by white space and ASCII punctuation, and case is ignored. An item with
-fewer words than a shingle is never found; an empty or null text holds nothing.
+fewer words than a shingle is one short shingle, found where its words stand in a row. An
+empty or null text holds nothing and is never found.
 """
 
 from __future__ import annotations
@@ -51,11 +52,16 @@ def shingle_texts(text: str, size: int) -> set[bytes]:
     return {joined[a:b] for a, b in zip(starts.tolist(), ends.tolist())}
 
 
+def item_shingle_words(text: str, size: int) -> int:
+    """Words in a shingle of an item: ``size``, or all of a shorter item."""
+    return min(size, max(1, len(words(text))))
+
+
 def sketch(hashes: np.ndarray, threshold: float) -> np.ndarray:
-    """The shingles that are smallest under each hash function of the item's size partition."""
+    """The shingles that are smallest under each hash function."""
     hashes = np.unique(hashes)
-    partition = int(len(hashes)).bit_length()
-    functions = max(ceil(log(MISSED) / log(1 - threshold)) if threshold < 1 else 1, partition)
+    doublings = int(len(hashes)).bit_length()
+    functions = max(ceil(log(MISSED) / log(1 - threshold)) if threshold < 1 else 1, doublings)
     if len(hashes) <= functions:
         return hashes
     seeds = np.arange(1, functions + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -81,25 +87,31 @@ def contained_items(
 
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t, shingle_words) for t in texts], dtype="object")
+        return pd.Series([np.concatenate([shingle_hashes(t, n) for n in sizes]) for t in texts], dtype="object")
+
+    @F.pandas_udf("int")
+    def size_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([item_shingle_words(t, shingle_words) for t in texts], dtype="int32")
 
     @F.pandas_udf("array<long>")
     def sketched(texts: pd.Series) -> pd.Series:
-        return pd.Series([sketch(shingle_hashes(t, shingle_words), threshold) for t in texts], dtype="object")
+        found = [sketch(shingle_hashes(t, item_shingle_words(t, shingle_words)), threshold) for t in texts]
+        return pd.Series(found, dtype="object")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted: dict[str, set[bytes]] = {}
+        wanted: dict[str, tuple[int, set[bytes]]] = {}
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(batch["id"], batch["text"], batch["items"]):
-                held = shingle_texts(text, shingle_words)
+                held = {n: shingle_texts(text, n) for n in sizes}
                 for item in found:
                     if item["item_text"] not in wanted:
                         if len(wanted) >= 10_000:
                             wanted.clear()
-                        wanted[item["item_text"]] = shingle_texts(item["item_text"], shingle_words)
-                    shingles = wanted[item["item_text"]]
-                    share = len(shingles & held) / len(shingles)
+                        size = item_shingle_words(item["item_text"], shingle_words)
+                        wanted[item["item_text"]] = size, shingle_texts(item["item_text"], size)
+                    size, shingles = wanted[item["item_text"]]
+                    share = len(shingles & held[size]) / len(shingles)
                     if share >= threshold:
                         rows.append((doc_id, item["item_id"], share))
             yield pd.DataFrame(rows, columns=["id", "item_id", "containment"])
@@ -107,6 +119,8 @@ def contained_items(
     docs = id_and_text(docs, id_col, text_col).where("id is not null")
     items = id_and_text(items, item_id_col, item_text_col).where("id is not null")
     items = stored(items.select(F.col("id").alias("item_id"), F.col("text").alias("item_text")).distinct(), "items")
+    # Documents are cut into short shingles only where items of that length exist.
+    sizes = sorted({shingle_words, *(r.n for r in items.select(size_of("item_text").alias("n")).distinct().collect())})
     sketches = stored(items.select("item_id", F.explode(sketched("item_text")).alias("shingle")), "sketches")
     probes = docs.select("id", F.explode(hashes("text")).alias("shingle"))
     pairs = stored(probes.join(sketches, "shingle").select("id", "item_id").distinct(), "pairs")

@@ -75,11 +75,20 @@ def test_items_are_found_in_long_documents(spark):
     df = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int")
     tests = spark.createDataFrame([*enumerate(items), (7, "two words"), (8, None), (1, items[1])], "item_id long, text string")
     got = {(r.id, r.item_id): r.containment for r in decontamination.contained_items(df, tests).collect()}
-    assert got.keys() == {(1, 1), (2, 2), (3, 3), (9, 3)} | ({(0, 0)} & got.keys())
+    assert got.keys() == {(1, 1), (2, 2), (3, 3), (9, 3), (13, 7)} | ({(0, 0)} & got.keys())
     assert got[2, 2] >= 0.8 and 0.8 <= got[9, 3] < 1
     assert decontamination.contained_items(df.limit(0), tests).count() == 0
 
 
+def test_items_shorter_than_a_shingle(spark):
+    docs = [(0, "What is two plus TWO? Four."), (1, "two is plus two"), (2, "plus"), (3, ""), (4, None), (5, "we add two, plus two")]
+    items = [(0, "two plus two"), (1, "Plus!"), (2, ""), (3, None), (4, "what is two plus two")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.id, r.item_id) for r in decontamination.contained_items(df, tests).collect()}
+    assert got == {(0, 0), (0, 1), (0, 4), (1, 1), (2, 1), (5, 0), (5, 1)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     bad = ["zorgface", "zorghead", "plonker", "grubwit"]
