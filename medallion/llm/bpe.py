@@ -159,13 +159,29 @@ def _shared_file(spark: SparkSession, path: str) -> str:
 def encode(df: DataFrame, text_col: str, ids_col: str, tokenizer_path: str) -> DataFrame:
     """``df`` with packed ids of its text, the library's own without added special tokens. Null counts as empty."""
     name = _shared_file(df.sparkSession, tokenizer_path)
-    return with_mapped(df, text_col, ids_col, "binary", lambda texts: _codec(name).encode([t or "" for t in texts]))
+    return with_mapped(df, text_col, {ids_col: "binary"}, lambda texts: [_codec(name).encode([t or "" for t in texts])])
 
 
 def decode(df: DataFrame, ids_col: str, text_col: str, tokenizer_path: str) -> DataFrame:
     """``df`` with the text of its packed ids, special tokens included. Null counts as no ids."""
     name = _shared_file(df.sparkSession, tokenizer_path)
-    return with_mapped(df, ids_col, text_col, "string", lambda ids: [_codec(name).decode(i or b"") for i in ids])
+    return with_mapped(df, ids_col, {text_col: "string"}, lambda ids: [[_codec(name).decode(i or b"") for i in ids]])
+
+
+def encode_and_decode(df: DataFrame, text_col: str, ids_col: str, decoded_col: str, tokenizer_path: str) -> DataFrame:
+    """``df`` with packed ids of its text and the text decoded from them, made in one step.
+
+    One Python worker a core is enough for this, which halves what an executor needs. The
+    decoded text may take the place of the text.
+    """
+    name = _shared_file(df.sparkSession, tokenizer_path)
+
+    def both(texts: list[str | None]) -> tuple[list[bytes], list[str]]:
+        codec = _codec(name)
+        ids = codec.encode([t or "" for t in texts])
+        return ids, list(map(codec.decode, ids))
+
+    return with_mapped(df, text_col, {ids_col: "binary", decoded_col: "string"}, both)
 
 
 def default_tokenizer() -> str:
@@ -176,10 +192,10 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_path: str | No
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     path = tokenizer_path or default_tokenizer()
     docs = id_and_text(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    docs = decode(encode(docs, "text", "ids", path).drop("text"), "ids", "decoded", path)
+    docs = encode_and_decode(docs, "text", "ids", "text", path)
     return docs.select(
         F.col("id").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

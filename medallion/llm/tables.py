@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medallion.sources.workspace import fresh_root
 
+MAPPED_ROWS = 250
+MAPPED_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -20,14 +26,14 @@ def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
     This cuts the lineage, survives lost executors, and lets the planner see the true
     size of a small table, so that it broadcasts it only when it is small.
     """
     path = fresh_root(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -44,21 +50,31 @@ def salted_lookup(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
-def with_mapped(df: DataFrame, source: str, target: str, kind: str, function: Callable[[list], list]) -> DataFrame:
-    """``df`` with column ``target``, of SQL type ``kind``, computed from ``source`` by a Python function.
+def with_mapped(
+    df: DataFrame, source: str, targets: dict[str, str], function: Callable[[list], Iterable[list]], drop: bool = False
+) -> DataFrame:
+    """``df`` with the columns ``targets`` (name and SQL type), computed from ``source`` by a Python function.
 
-    The function gets the values of a few hundred rows at a time, whatever Spark's batch
-    size is, so a worker holds little more than one batch. A column named ``target`` is replaced.
+    The function gets the values of up to a few hundred rows at a time, fewer where they are long,
+    whatever Spark's batch size is, and returns a list per target. So a worker holds little more
+    than one batch. Columns that are named like a target are replaced, and ``drop`` leaves out ``source``.
     """
-    kept = [c for c in df.columns if c != target]
-    schema = df.select(*kept).schema.add(target, kind)
-    arrow = {"binary": pa.binary(), "string": pa.string()}[kind]
+    kept = [c for c in df.columns if c not in targets and not (drop and c == source)]
+    schema = T.StructType([*df.select(*kept).schema, *(T.StructField(n, T.DataType.fromDDL(k)) for n, k in targets.items())])
+    types = {"binary": pa.binary(), "string": pa.string(), "long": pa.int64()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 250):
-                part = batch.slice(start, 250)
-                values = pa.array(function(part.column(source).to_pylist()), arrow)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), values], [*kept, target])
+            column = batch.column(source)
+            ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                rows = min(MAPPED_ROWS, max(1, int(np.searchsorted(ends, before + MAPPED_BYTES)) - start))
+                part = batch.slice(start, rows)
+                made = function(part.column(source).to_pylist())
+                values = [pa.array(v, types[k]) for v, k in zip(made, targets.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *values], [*kept, *targets])
+                start += rows
 
     return df.mapInArrow(run, schema)

@@ -128,6 +128,9 @@ def test_tokens_equal_the_library(spark, monkeypatch):
     got = bpe.decode(bpe.encode(df, "text", "ids", path), "ids", "back", path).orderBy("k").collect()
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in got] == [*want, []]
     assert [r.back for r in got] == [*texts, ""]
+    assert bpe.encode_and_decode(df, "text", "ids", "text", path).orderBy("k").select("ids", "text").collect() == [
+        (r.ids, r.back) for r in got
+    ]
     monkeypatch.setattr(bpe, "LEAF", 32)
     with open(path, encoding="utf-8") as f:
         codec = bpe.Codec(f.read())
