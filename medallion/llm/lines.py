@@ -2,13 +2,14 @@
 
 A run counts from three lines or fifty words on. The shortest such windows that begin and
 that end at each line are taken, blank lines aside, so that every line of a repeated run is in
-a window that lies within the run. In each window the line with the smallest hash is its fingerprint, so
-equal windows have equal fingerprints. Windows whose fingerprint occurs once in the corpus go.
-Each other one is joined to the first place with the same lines, the match is extended
-both ways line by line, and the later run is deleted. Documents are ordered by id. The first
-place of a line is never deleted, so no line vanishes from the corpus.
-
-Everything runs in DataFrame expressions.
+a window that lies within the run. In each window the line with the smallest hash is its
+fingerprint, so equal windows have equal fingerprints, and windows whose fingerprint occurs at
+one place only go. The others are joined by their lines to the first place that has them. A
+match is extended both ways by the matched windows that overlap it, up to the whole repeated
+run, and the later run is deleted. Documents are ordered by id. The first place of a line is
+never deleted, so no line vanishes from the corpus.
+
+Everything runs in DataFrame expressions, whose work grows with the number of lines.
 """
 
 from __future__ import annotations
@@ -31,56 +32,42 @@ def _numbers(first: int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _windows(hashes: Column, words: Column, run_lines: int, run_words: int) -> Column:
-    """(least, run) for each window: the hash and position of its fingerprint, and a hash of all its lines."""
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
 
-    def from_line(i: Column) -> Column:
-        too_short = F.filter(
-            F.array(*map(F.lit, range(1, run_lines))),
-            lambda k: F.aggregate(F.slice(words, i, k), F.lit(0), lambda a, x: a + x) < run_words,
-        )
-        return _let(F.size(too_short) + 1, lambda n: F.when(i + n - 1 <= F.size(hashes), window(i, F.slice(hashes, i, n))))
 
-    def to_line(i: Column) -> Column:
-        def start(n: Column) -> Column:
-            return F.greatest(i - n + 1, F.lit(1))
+def _lengths(words: Column, run_lines: int, run_words: int, forward: bool) -> Column:
+    """Number of lines of the shortest window that begins (or ends) at each line, null where it doesn't fit."""
+
+    def length(i: Column) -> Column:
+        def part(k: Column) -> Column:
+            return F.slice(words, i, k) if forward else F.slice(words, F.greatest(i - k + 1, F.lit(1)), F.least(k, i))
 
         too_short = F.filter(
             F.array(*map(F.lit, range(1, run_lines))),
-            lambda k: F.aggregate(F.slice(words, start(k), F.least(k, i)), F.lit(0), lambda a, x: a + x) < run_words,
+            lambda k: F.aggregate(part(k), F.lit(0), lambda a, x: a + x) < run_words,
         )
-        return _let(F.size(too_short) + 1, lambda n: F.when(n <= i, window(start(n), F.slice(hashes, start(n), n))))
+        room = F.size(words) - i + 1 if forward else i
+        return _let(F.size(too_short) + 1, lambda n: F.when(n <= room, n))
 
-    def window(i: Column, lines: Column) -> Column:
-        least = F.array_min(F.transform(lines, lambda x, k: F.struct(x.alias("hash"), (i + k).alias("at"))))
-        return F.struct(least.alias("least"), F.xxhash64(lines).alias("run"))
+    return F.transform(_numbers(1, F.size(words)), length)
 
-    numbers = _numbers(1, F.size(hashes))
-    return F.filter(F.array_union(F.transform(numbers, from_line), F.transform(numbers, to_line)), lambda w: w.isNotNull())
 
+def _windows(hashes: Column, forward: Column, backward: Column) -> Column:
+    """(start, n, hash, at, run) for each different window: its lines, its fingerprint and that one's line, a hash of all."""
 
-def _matching_lines(own: Column, words: Column, other: Column, shift: Column, run_lines: int, run_words: int) -> Column:
-    """Positions in ``own`` that lie in long enough runs of lines equal to ``other`` moved by ``shift``."""
-    size = F.size(own)
-    breaks = F.filter(
-        F.sequence(F.lit(0), size + 1),
-        lambda i: (i == 0) | (i > size) | ~F.coalesce(F.get(own, i - 1) == F.get(other, i - 1 + shift), F.lit(False)),
-    )
-    runs = _let(
-        breaks,
-        lambda x: F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-    )
-
-    def long_enough(r: Column) -> Column:
-        count = r["b"] - r["a"] - 1
-        total = F.aggregate(F.slice(words, r["a"] + 1, count), F.lit(0), lambda a, x: a + x)
-        return (count >= run_lines) | ((count > 0) & (total >= run_words))
+    def window(start: Column, n: Column) -> Column:
+        lines = F.slice(hashes, start, n)
+        least = F.array_min(lines)
+        at = start + F.array_position(lines, least).cast("int") - 1
+        return F.struct(start.alias("start"), n.alias("n"), least.alias("hash"), at.alias("at"), F.xxhash64(lines).alias("run"))
 
-    return F.flatten(
-        F.transform(
-            F.filter(F.filter(runs, lambda r: r["b"] - r["a"] > 1), long_enough), lambda r: F.sequence(r["a"] + 1, r["b"] - 1)
-        )
+    begun = F.transform(forward, lambda n, i: F.when(n.isNotNull(), window(i + 1, n)))
+    # One that begins and ends like a window of the other kind is the same.
+    ended = F.transform(
+        backward, lambda n, i: F.when(n.isNotNull() & ~F.get(forward, i - n + 1).eqNullSafe(n), window(i - n + 2, n))
     )
+    return F.filter(F.concat(begun, ended), lambda w: w.isNotNull())
 
 
 def repeated_lines(lines: DataFrame, run_lines: int = 3, run_words: int = 50) -> DataFrame:
@@ -89,39 +76,24 @@ def repeated_lines(lines: DataFrame, run_lines: int = 3, run_words: int = 50) ->
     ``lines`` has one row per document: ``id``, ``version``, and for each of its lines the
     hash in ``hashes`` and the number of words in ``words``.
     """
-    windows = lines.select("id", "version", _windows(F.col("hashes"), F.col("words"), run_lines, run_words).alias("windows"))
-    fingerprints = windows.select(F.explode(F.array_distinct(F.transform("windows", lambda w: w["least"]))).alias("least"))
-    recurring = fingerprints.groupBy("least.hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    marks = windows.select("id", "version", F.explode("windows").alias("w"))
-    marks = marks.select("id", "version", F.col("w.least.hash").alias("hash"), F.col("w.least.at").alias("at"), "w.run")
-    place = F.struct("id", "version", "at")
-    marks = stored(salted_lookup(marks, recurring, "hash", place, "inner").drop("hash"), "windows")
-    first = marks.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # A window that recurs in its own document is matched with the place before it there.
-    before = F.lag("at").over(Window.partitionBy("id", "version", "run").orderBy("at"))
-    joined = salted_lookup(marks.withColumn("before", before), first, "run", place, "inner")
-    other = F.when(F.col("before").isNotNull(), F.struct("id", "version", F.col("before").alias("at"))).otherwise(F.col("first"))
-    matches = joined.withColumn("other", other).where(F.col("other") < place)
-    matches = stored(
-        matches.select(
-            F.struct("id", "version").alias("doc"),
-            F.struct(F.col("other.id").alias("id"), F.col("other.version").alias("version")).alias("earlier"),
-            (F.col("other.at") - F.col("at")).alias("shift"),
-        ).distinct(),
-        "matches",
-    )
-    texts = lines.select(F.struct("id", "version").alias("doc"), "hashes", "words")
-    found = matches.join(texts.withColumnRenamed("hashes", "own"), "doc")
-    found = found.join(texts.select(F.col("doc").alias("earlier"), F.col("hashes").alias("other")), "earlier")
-    positions = _matching_lines(F.col("own"), F.col("words"), F.col("other"), F.col("shift"), run_lines, run_words)
-    deleted = found.select("doc", positions.alias("lines")).groupBy("doc").agg(F.collect_set("lines").alias("lines"))
-    return deleted.select("doc.id", "doc.version", F.array_distinct(F.flatten("lines")).alias("lines"))
+    for name, forward in (("forward", True), ("backward", False)):
+        lines = lines.withColumn(name, _lengths(F.col("words"), run_lines, run_words, forward))
+    windows = _windows(F.col("hashes"), F.col("forward"), F.col("backward"))
+    windows = stored(lines.select("id", "version", F.inline(windows)), "windows")
+    fingerprint = F.xxhash64("id", "version", "at")
+    recurring = windows.groupBy("hash").agg(F.min(fingerprint).alias("a"), F.max(fingerprint).alias("b")).where("a != b")
+    place = F.struct("id", "version", "start")
+    windows = salted_lookup(windows, recurring.select("hash"), "hash", place, "inner", salts=4)
+    first = windows.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("windows")).where("windows > 1")
+    later = salted_lookup(windows, first.select("run", "first"), "run", place, "inner", salts=4).where(F.col("first") < place)
+    covered = later.select("id", "version", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("line"))
+    return covered.groupBy("id", "version").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_lines: int = 3, run_words: int = 50
 ) -> DataFrame:
-    """``df`` with later repeated runs of lines taken out of its text.
+    """``df`` with later repeated runs of lines taken out of its text. White space around lines doesn't count.
 
     A run has ``run_lines`` lines (two at least) or ``run_words`` words, separated by spaces;
     shorter repeats stay. A null text stays null, and a document of which nothing is left gets
@@ -132,7 +104,7 @@ def drop_repeated_lines(
     id_name, text_name = names[df.columns.index(id_col)], names[df.columns.index(text_col)]
     rows = df.toDF(*names).withColumn("version", F.xxhash64(text_name))
     split = F.split(F.col(text_name), "\n")
-    shown = F.filter(F.transform(split, lambda x: F.trim(x)), lambda x: x != "")
+    shown = F.filter(F.transform(split, _trimmed), lambda x: x != "")
     lines = rows.select(F.col(id_name).alias("id"), "version", shown.alias("shown")).select(
         "id",
         "version",
@@ -148,7 +120,7 @@ def drop_repeated_lines(
 
     def without(all_lines: Column) -> Column:
         numbers = F.sequence(F.lit(1), F.size(all_lines))
-        shown = F.filter(numbers, lambda i: F.trim(F.get(all_lines, i - 1)) != "")
+        shown = F.filter(numbers, lambda i: _trimmed(F.get(all_lines, i - 1)) != "")
         gone = _let(shown, lambda at: F.transform("lines", lambda k: F.get(at, k - 1)))
         return F.array_join(F.transform(F.array_except(numbers, gone), lambda i: F.get(all_lines, i - 1)), "\n")
 

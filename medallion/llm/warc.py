@@ -26,6 +26,7 @@ from medallion.sources.workspace import fresh_root
 
 MAGIC = b"\x1f\x8b\x08"
 LEAST_BYTES = 100
+MOST_TASKS = 50_000
 RECORD_TYPE = (
     "page_id string, url string, record_type string, refers_to string, "
     "payload_bytes long, payload_digest string, payload binary"
@@ -191,7 +192,9 @@ def read_archive(spark: SparkSession, path: str, range_bytes: int = 32 << 20, pa
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
     ranges = ranges.select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
-    return ranges.repartition(F.col("path"), F.col("start")).mapInPandas(scan, RECORD_TYPE)
+    # A given number, since Spark would merge partitions that hold so few and short rows.
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.repartition(tasks).mapInPandas(scan, RECORD_TYPE)
 
 
 def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -96,28 +97,32 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert lines.drop_repeated_lines(frame(spark, [])).count() == 0
 
 
-def test_every_window_of_lines_seen_before_goes_whole(spark):
+def test_deleted_lines_are_those_of_runs_seen_before(spark):
     rng = random.Random(6)
     words = [60, 60, 20, 20, 20, *[5] * 9]
     docs = {k: rng.choices(range(len(words)), k=rng.randint(1, 9)) for k in range(80)}
-    seen_windows, seen_lines, due, allowed = set(), set(), {}, {}
+    seen, due = set(), {}
     for doc, own in docs.items():
-        due[doc], allowed[doc] = set(), set()
-        for i, line in enumerate(own):
-            for n in (1, 2, 3):
-                window = tuple(own[i : i + n])
-                if len(window) == n and (n == 3 or sum(words[x] for x in window) >= 50):
-                    due[doc] |= set(range(i + 1, i + n + 1)) if window in seen_windows else set()
-                    seen_windows.add(window)
-                    break
-            allowed[doc] |= {i + 1} if line in seen_lines else set()
-            seen_lines.add(line)
+        due[doc] = set()
+        # Runs are taken by where they start, as an earlier one may overlap a later one.
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                run = tuple(own[i:j])
+                if len(run) >= 3 or sum(words[x] for x in run) >= 50:
+                    due[doc] |= set(range(i + 1, j + 1)) if run in seen else set()
+                    seen.add(run)
     rows = [(k, 0, own, [words[x] for x in own]) for k, own in docs.items()]
     frame = spark.createDataFrame(rows, "id long, version long, hashes array<long>, words array<int>").repartition(3)
     got = {r.id: set(r.lines) for r in lines.repeated_lines(frame).collect()}
-    assert any(due.values())
-    for doc in docs:
-        assert due[doc] <= got.get(doc, set()) <= allowed[doc]
+    assert got == {doc: found for doc, found in due.items() if found}
+
+
+def test_a_text_of_very_many_lines_ends_in_seconds(spark):
+    own = [f"line {k % 40_000}" for k in range(50_000)]
+    began = time.monotonic()
+    [row] = lines.drop_repeated_lines(spark.createDataFrame([(1, "\r\n".join(own))], "doc_id long, text string")).collect()
+    assert row.text.rstrip("\r").split("\r\n") == own[:40_000]
+    assert time.monotonic() - began < 60
 
 
 def test_short_lines_at_the_end_of_a_repeated_run_go_too(spark):

@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from medallion.llm import neighbours, sharding, warc
@@ -31,6 +32,8 @@ def test_archive_round_trip_in_small_ranges(spark):
             revisit = page_id in (50, 60)
             assert (row.record_type, row.refers_to) == (("revisit", "45") if revisit else ("response", None))
             assert revisit or bytes(row.payload) == data
+    read = warc.read_archive(spark, path, range_bytes=3000).groupBy(F.spark_partition_id()).count()
+    assert read.count() >= 3
 
 
 def test_shards_are_even_and_rebalancing_moves_little(spark):
