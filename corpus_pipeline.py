@@ -46,9 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's packed token ids, their number, and the text decoded from them."""
     path = bpe.default_tokenizer()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), "text", "token_ids", path).drop("text")
-    encoded = encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-    return bpe.decode(encoded, "token_ids", "text", path)
+    encoded = bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), "text", "token_ids", "text", path)
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
