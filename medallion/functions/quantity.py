@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Decimal number syntax accepted for a quantity: sign, digits, fraction, exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Digits that are always in integer range.
+PLAIN_PATTERN = r"^[0-9]{1,9}\z"
+
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
@@ -30,8 +33,13 @@ def parse_quantity(text: Column) -> Column:
     The text is checked against :data:`NUMBER_PATTERN` first, so Spark's own,
     more lenient casts never decide what is a number. Whether it is whole follows
     from its digits and exponent alone, since both casts round: the digits must end
-    in at least as many zeros as there are places behind the decimal point.
+    in at least as many zeros as there are places behind the decimal point. Plain
+    digits, which nearly all lines have, need none of this and are cast directly.
     """
+    return F.when(text.rlike(PLAIN_PATTERN), text.cast("int")).otherwise(_checked_quantity(text))
+
+
+def _checked_quantity(text: Column) -> Column:
     s = strip_outer_space(text)
     digits = F.regexp_replace(F.regexp_replace(s, r"[eE].*$", ""), r"[^0-9]", "")
     fraction = F.length(F.regexp_extract(s, r"\.([0-9]+)", 1))

@@ -212,3 +212,42 @@ SELECT pedido_id, cliente_id, product_id, quantidade, data_pedido, ingest_date,
     COUNT(*) AS copias
 FROM pedidos_raw GROUP BY ALL HAVING COUNT(*) >= 2
 """
+
+
+def order_day_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales charged at another price than the product had when the customer ordered."""
+    return reports.order_day_prices(stored_silver(spark, tables_dir), inputs.products(spark, tables_dir))
+
+
+ORDER_DAY_PRICE_CHECK_SQL = _with_silver("""
+, precos AS (
+    SELECT product_id, ingest_date, MIN(preco) AS preco_pedido FROM produtos_raw
+    WHERE product_id IS NOT NULL GROUP BY ALL
+), vendas AS (
+    SELECT * FROM silver WHERE preco IS NOT NULL AND regexp_full_match(data_pedido, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND TRY_CAST(data_pedido AS DATE) IS NOT NULL
+)
+SELECT v.data, v.data_pedido, v.pedido_id, v.cliente_id, v.product_id, v.quantidade, v.preco, p.preco_pedido,
+    v.valor_total, round_even(CAST(v.quantidade AS DOUBLE) * p.preco_pedido * 100, 0) / 100 AS valor_pedido
+FROM vendas v ASOF JOIN precos p ON v.product_id = p.product_id AND v.data_pedido >= p.ingest_date
+WHERE v.preco <> p.preco_pedido
+""")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in the same order."""
+    return reports.bought_together(stored_silver(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with_silver("""
+, cestas AS (SELECT DISTINCT pedido_id, product_id FROM silver WHERE pedido_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS pedidos FROM cestas GROUP BY ALL),
+juntos AS (
+    SELECT a.product_id AS produto_a, b.product_id AS produto_b, COUNT(*) AS pedidos_juntos
+    FROM cestas a JOIN cestas b ON a.pedido_id = b.pedido_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT produto_a, produto_b, pedidos_juntos, a.pedidos AS pedidos_a, b.pedidos AS pedidos_b,
+    CAST(pedidos_juntos AS DOUBLE) * (SELECT COUNT(DISTINCT pedido_id) FROM cestas) / (CAST(a.pedidos AS DOUBLE) * b.pedidos)
+        AS lift
+FROM juntos JOIN n a ON a.product_id = produto_a JOIN n b ON b.product_id = produto_b
+""")

@@ -194,7 +194,7 @@ def run_batch(
         raise RuntimeError(f"Raw order lines read back differ from those landed for {lost}")
 
     if database:
-        catalog.register_tables(spark, root, database)
+        catalog.register_tables(spark, root, database, written=dates)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     _log_runs(spark, root, run_id, "finished", rows)
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.dates import iso_date, max_iso_date, min_iso_date
-from medallion.functions.money import CENT_TYPE, cents, sum_cents
+from medallion.functions.dates import is_iso_date, iso_date, max_iso_date, min_iso_date
+from medallion.functions.money import CENT_TYPE, cents, round2, sum_cents
+from medallion.operators.asof import join_as_of
 from medallion.operators.metrics import sales_metrics
+from medallion.operators.pairs import count_pairs
 from medallion.operators.topk import top_k, top_k_per_group
 
 
@@ -168,3 +170,48 @@ def resent_lines(orders: DataFrame) -> DataFrame:
 def repeated_rows(orders: DataFrame) -> DataFrame:
     """Rows identical in every column (null equal to null) that occur twice or more."""
     return orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("copias")).where(F.col("copias") >= 2)
+
+
+def order_day_prices(silver: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver rows charged at another price than the product had on the day the customer ordered.
+
+    A line that lands late meets the snapshot of its landing day. The price of the order day is
+    that of the latest snapshot up to then which holds the product, the lowest one if it holds
+    several. Rows without a price on either side, or without a real order date, are left out.
+    """
+    prices = products.groupBy("product_id", "ingest_date").agg(F.min("preco").alias("preco_pedido"))
+    sold = silver.where(F.col("preco").isNotNull() & is_iso_date(F.col("data_pedido")))
+    priced = join_as_of(sold, prices, ["product_id"], "data_pedido", "ingest_date", ["preco_pedido"])
+    return priced.where(F.col("preco") != F.col("preco_pedido")).select(
+        "data",
+        "data_pedido",
+        "pedido_id",
+        "cliente_id",
+        "product_id",
+        "quantidade",
+        "preco",
+        "preco_pedido",
+        "valor_total",
+        round2(F.col("quantidade").cast("double") * F.col("preco_pedido")).alias("valor_pedido"),
+    )
+
+
+def bought_together(silver: DataFrame) -> DataFrame:
+    """Pairs of products found in the same orders, and how much more often than by chance (``lift``).
+
+    An order holds each of its products once, also when its lines landed on several dates.
+    """
+    baskets = silver.where(F.col("pedido_id").isNotNull()).select("pedido_id", "product_id").distinct()
+    orders = baskets.agg(F.count_distinct("pedido_id").cast("double").alias("pedidos"))
+    single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = count_pairs(baskets, "pedido_id", "product_id").select(
+        F.col("item_a").alias("produto_a"), F.col("item_b").alias("produto_b"), F.col("together").alias("pedidos_juntos")
+    )
+    for side in ("a", "b"):
+        counts = single.select(F.col("product_id").alias(f"produto_{side}"), F.col("n").alias(f"pedidos_{side}"))
+        pairs = pairs.join(counts, f"produto_{side}")
+    lift = F.col("pedidos_juntos") * F.col("pedidos") / (F.col("pedidos_a").cast("double") * F.col("pedidos_b"))
+    # One row on the right.
+    return pairs.crossJoin(orders).select(
+        "produto_a", "produto_b", "pedidos_juntos", "pedidos_a", "pedidos_b", lift.alias("lift")
+    )

@@ -8,6 +8,8 @@ written partition becomes visible after :func:`rediscover_partitions`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,26 +37,45 @@ def table_ddl(spec: TableSpec, root: str, database: str) -> str:
     )
 
 
-def register_tables(spark: SparkSession, root: str, database: str) -> None:
-    """Create the namespace and the six tables if absent, then find their partitions.
+def register_tables(spark: SparkSession, root: str, database: str, written: Iterable[str] | None = None) -> None:
+    """Create the namespace and the six tables if absent, then make their partitions visible.
 
-    Running it again changes nothing.
+    ``written`` names the dates that the caller has just written to all six layers. Tables that
+    were registered before then get only these partitions, so the cost of a daily run doesn't
+    grow with the history; without it, all partitions are looked up. Running it again changes nothing.
     """
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {_ident(database)} "
         f"LOCATION {_literal(root.rstrip('/') + '/_catalog/' + database + '.db')}"
     )
+    dates = None if written is None else sorted(written)
     for spec in ALL_TABLES:
+        known = spark.catalog.tableExists(f"{_ident(database)}.{_ident(spec.name)}")
         spark.sql(table_ddl(spec, root, database))
-    rediscover_partitions(spark, database)
+        if known and dates is not None:
+            _add_partitions(spark, database, spec, dates)
+        else:
+            _find_partitions(spark, database, spec)
+
+
+def _add_partitions(spark: SparkSession, database: str, spec: TableSpec, dates: list[str]) -> None:
+    name = f"{_ident(database)}.{_ident(spec.name)}"
+    if dates:
+        parts = " ".join(f"PARTITION ({_ident(spec.partition_col)} = {_literal(d)})" for d in dates)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(name)
+
+
+def _find_partitions(spark: SparkSession, database: str, spec: TableSpec) -> None:
+    name = f"{_ident(database)}.{_ident(spec.name)}"
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
 
 
 def rediscover_partitions(spark: SparkSession, database: str) -> None:
     """Add partitions written since registration and refresh cached file listings."""
     for spec in ALL_TABLES:
-        name = f"{_ident(database)}.{_ident(spec.name)}"
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-        spark.catalog.refreshTable(f"{database}.{spec.name}")
+        _find_partitions(spark, database, spec)
 
 
 def table(spark: SparkSession, database: str, spec: TableSpec) -> DataFrame:

@@ -158,3 +158,16 @@ def test_stopped_run_is_not_counted_as_finished(spark):
     batch.run_daily_batch(spark, inp, root, sample.DATE)
     assert _counts(spark, root, SILVER) == {sample.DATE: 10}
     assert batch.finished_runs(spark, root).count() == 1
+
+
+def test_a_run_registers_only_the_dates_it_wrote(spark):
+    root, database = fresh_root(spark, "written"), fresh_database_name("written")
+    third = "2026-09-27"
+    batch.run_daily_batch(spark, sample.inputs(spark), root, sample.DATE, database)
+    batch.run_daily_batch(spark, sample.inputs(spark, date=OTHER), root, OTHER)
+    batch.run_daily_batch(spark, sample.inputs(spark, date=third), root, third, database)
+    seen = catalog.partitions(spark, database).groupBy("tabela").agg(F.sort_array(F.collect_list("particao")).alias("d"))
+    assert {tuple(r.d) for r in seen.collect()} == {(sample.DATE, third)}
+    assert catalog.table(spark, database, SILVER).where(F.col("data") == third).count() == 10
+    catalog.rediscover_partitions(spark, database)
+    assert catalog.table(spark, database, SILVER).where(F.col("data") == OTHER).count() == 10
