@@ -1,107 +1,13 @@
-"""Partner order files: parse CSV text lines into typed order rows.
-
-Each partner file is comma-separated with one header line. Lines are never
-joined: a line is a record, the header (repeated or not), a blank line, or a
-malformed line, which is kept and flagged rather than dropped. Parsed records
-land as Raw partner orders (CSV) and malformed lines go to a JSON quarantine
-with their file, line number and text, both partitioned by ingestion date.
-"""
+"""Partner order files: parsing them, and loading them into the sales layers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from medallion.functions.csvline import clean_line, split_fields
 from medallion.jobs import inputs
-from medallion.sources.lake import write_layer
-from medallion.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, TableSpec
+from medallion.plans.partner import FIELDS, HEADER, land_partner_lines, summarize_files
 from medallion.sources.workspace import fresh_root
 
-HEADER = "pedido_id,cliente_id,product_id,quantidade,data_pedido"
-FIELDS = HEADER.split(",")
-MALFORMED = "malformada"
-
-PARSED_COLUMNS = ["path", "line_no", "ingest_date", *FIELDS, "erro"]
-
-S = T.StringType()
-PARTNER_ORDERS = TableSpec(
-    name="pedidos_parceiros_raw",
-    folder="raw/pedidos_parceiros",
-    fmt="csv",
-    schema=T.StructType(
-        [T.StructField(c, S) for c in FIELDS]
-        + [T.StructField("path", S), T.StructField("line_no", T.LongType())]
-    ),
-    partition_col="ingest_date",
-    read_options=CSV_READ_OPTIONS,
-    write_options=CSV_WRITE_OPTIONS,
-)
-MALFORMED_LINES = TableSpec(
-    name="linhas_malformadas",
-    folder="quarantine/linhas_malformadas",
-    fmt="json",
-    schema=T.StructType(
-        [T.StructField("path", S), T.StructField("line_no", T.LongType()), T.StructField("line", S)]
-    ),
-    partition_col="ingest_date",
-    read_options=JSON_READ_OPTIONS,
-    write_options=JSON_WRITE_OPTIONS,
-)
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its cleaned text, kind (header, blank, record, malformed) and fields."""
-    text = clean_line(F.col("line"), F.col("line_no"))
-    ok, fields = split_fields(F.col("_text"), len(FIELDS))
-    kind = (
-        F.when(F.col("_text") == "", "vazia")
-        .when(F.col("_text") == HEADER, "cabecalho")
-        .when(ok, "registro")
-        .otherwise(MALFORMED)
-    )
-    return (
-        lines.withColumn("_text", text)
-        .withColumn("ingest_date", F.regexp_extract("path", r"ingest_date=([^/]+)", 1))
-        .withColumn("_kind", kind)
-        .select("path", "line_no", "ingest_date", "line", "_kind", *[f.alias(n) for f, n in zip(fields, FIELDS)])
-    )
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per record or malformed line; erro is null or 'malformada'."""
-    return (
-        classify_lines(lines)
-        .where(F.col("_kind").isin("registro", MALFORMED))
-        .withColumn("erro", F.when(F.col("_kind") == MALFORMED, F.lit(MALFORMED)))
-        .select(*PARSED_COLUMNS)
-    )
-
-
-def summarize_files(lines: DataFrame) -> DataFrame:
-    """Per file: lines, headers, blank lines, records and malformed lines."""
-    k = F.col("_kind")
-    return (
-        classify_lines(lines)
-        .groupBy("path", "ingest_date")
-        .agg(
-            F.count(F.lit(1)).alias("linhas"),
-            F.count_if(k == "cabecalho").alias("cabecalhos"),
-            F.count_if(k == "vazia").alias("vazias"),
-            F.count_if(k == "registro").alias("registros"),
-            F.count_if(k == MALFORMED).alias("malformadas"),
-        )
-    )
-
-
-def land_partner_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Parse the lines, land records and quarantine malformed lines; return the parsed rows."""
-    classified = classify_lines(lines)
-    write_layer(classified.where(F.col("_kind") == "registro"), PARTNER_ORDERS, root)
-    write_layer(classified.where(F.col("_kind") == MALFORMED), MALFORMED_LINES, root)
-    return parse_lines(lines)
-
 
 def ingest_partner_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every partner file line, landing records and malformed lines."""

@@ -26,16 +26,16 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medallion.functions.dates import require_iso_date, today_iso
 from medallion.operators.snapshot import first_copy
-from medallion.plans import sales
+from medallion.plans import partner, sales
 from medallion.sources import catalog
 from medallion.sources.lake import clear_partition, read_layer, write_layer
+from medallion.sources.replace import finish_replacements, read_log
 from medallion.sources.tables import (
     CUSTOMERS_RAW,
     GOLD,
@@ -132,11 +132,15 @@ def run_batch(
 
     Returns one report row per date (see :data:`REPORT_SCHEMA`). ``after_write``
     is called with the layer name after each layer is written; raising from it
-    stops the run there, as a crash would.
+    stops the run there, as a crash would. Partner orders that were loaded for a
+    date (see :func:`load_partner_orders`) are further order lines of it.
     """
     if dates is None:
         dates = [r[0] for r in inputs.orders.select("ingest_date").distinct().collect()]
     dates = sorted({require_iso_date(d) for d in dates})
+    finish_replacements(spark, root)
+    partner_orders = partner.landed_orders(spark, root, dates).select(*sales.ORDER_COLUMNS)
+    inputs = Inputs(inputs.orders.select(*sales.ORDER_COLUMNS).unionByName(partner_orders), inputs.customers, inputs.products)
     hook = after_write or (lambda layer: None)
     run_id = uuid.uuid4().hex
     _log_runs(spark, root, run_id, "started", [(d, None, None, None, None, None) for d in dates])
@@ -228,12 +232,7 @@ def finished_runs(spark: SparkSession, root: str) -> DataFrame:
 
     A date whose latest run started but never finished is not listed.
     """
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{CONTROL_FOLDER}")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], REPORT_SCHEMA)
+    log = read_log(spark, f"{root.rstrip('/')}/{CONTROL_FOLDER}", LOG_SCHEMA)
     latest = log.groupBy("data").agg(F.max_by(F.struct(*LOG_SCHEMA.fieldNames()), F.col("logged_at")).alias("e"))
     return latest.where(F.col("e.status") == "finished").select(
         *[F.col(f"e.{c}").alias(c) for c in REPORT_SCHEMA.fieldNames()]
@@ -286,6 +285,35 @@ def backfill(
     return report
 
 
+def load_partner_orders(
+    spark: SparkSession,
+    inputs: Inputs,
+    lines: DataFrame,
+    root: str,
+    database: str | None = None,
+    fail_on_divergence: bool = True,
+) -> DataFrame:
+    """Add partner files (path, line_no, line) to the layers; report rows of the dates that were run.
+
+    Files in the ledger are skipped, so loading a file again changes nothing. The dates of new
+    files are run again with the partner orders among their lines, as every later run of these
+    dates will do. After a stop, the next call runs the dates of files that were landed but
+    haven't been part of a finished run.
+    """
+    partner.land_new_files(spark, lines, root)
+    log = read_log(spark, f"{root.rstrip('/')}/{CONTROL_FOLDER}", LOG_SCHEMA)
+    started = log.where("status = 'started'").select("run_id", "data", F.col("logged_at").alias("started_at"))
+    finished = started.join(log.where("status = 'finished'").select("run_id", "data"), ["run_id", "data"])
+    latest = finished.groupBy(F.col("data").alias("ingest_date")).agg(F.max("started_at").alias("started_at"))
+    files = partner.loaded_files(spark, root).groupBy("ingest_date").agg(F.max("logged_at").alias("loaded_at"))
+    due = files.join(latest, "ingest_date", "left").where("started_at is null or started_at < loaded_at")
+    # Bounded by the calendar.
+    dates = [r["ingest_date"] for r in due.select("ingest_date").collect()]
+    if not dates:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return run_batch(spark, inputs, root, dates, database, fail_on_divergence)
+
+
 def stored_counts(spark: SparkSession, root: str) -> DataFrame:
     """(camada, data, linhas): stored rows per layer and date, read from the files."""
     layers: list[tuple[str, TableSpec]] = [

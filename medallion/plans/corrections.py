@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from medallion.operators.snapshot import first_copy
 from medallion.plans import batch, sales
-from medallion.sources.lake import clear_partition, read_layer, write_layer
+from medallion.sources.lake import read_layer
+from medallion.sources.replace import finish_replacements, replace_partitions
 from medallion.sources.tables import GOLD, QUARANTINE, SILVER, TableSpec
 from medallion.sources.workspace import fresh_root
 
@@ -80,10 +81,11 @@ def reprocess_quarantine(spark: SparkSession, root: str, customers: DataFrame, p
 
     Returns every such line with its earlier reasons and its new ones, null where it passed.
     Lines that still fail stay in quarantine with their new reasons, lines already in Silver
-    stay as they are, and Gold of these dates is built anew. Running it again moves nothing.
-    Each date is reconciled before and after. A run that was stopped between its writes is
-    mended by :func:`restate`, which builds the dates from Raw.
+    stay as they are, and Gold of these dates is built anew. The three layers change in one step,
+    which is finished by the next job if this one stops. Running it again moves nothing.
+    Each date is reconciled before and after.
     """
+    finish_replacements(spark, root)
     dates = corrected_dates(customers, products)
     quarantined, in_silver = (_stored_rows(spark, spec, root, dates) for spec in (QUARANTINE, SILVER))
     lines = read_layer(spark, QUARANTINE, root, dates).select(
@@ -108,11 +110,10 @@ def reprocess_quarantine(spark: SparkSession, root: str, customers: DataFrame, p
     if {d: r["lines"] for d, r in totals.items()} != quarantined:
         raise RuntimeError("the lines checked again are not those in quarantine; nothing was changed")
 
-    write_layer(sales.silver_rows(matched), SILVER, root, append=True)
-    write_layer(sales.quarantine_rows(matched), QUARANTINE, root)
-    for d in (d for d, r in totals.items() if not r["left"]):
-        clear_partition(spark, QUARANTINE, root, d)
-    write_layer(sales.build_gold(read_layer(spark, SILVER, root, dates)), GOLD, root)
+    silver = read_layer(spark, SILVER, root, dates).unionByName(sales.silver_rows(matched))
+    gold = sales.build_gold(silver)
+    changes = [(SILVER, silver, dates), (QUARANTINE, sales.quarantine_rows(matched), dates), (GOLD, gold, dates)]
+    replace_partitions(spark, root, changes)
 
     left, now_in_silver = (_stored_rows(spark, spec, root, dates) for spec in (QUARANTINE, SILVER))
     wrong = [

@@ -15,23 +15,17 @@ from medallion.operators.rules import Rule, reasons
 from medallion.plans import sales
 
 
-SALTS = 16
-
-
-def _key_set(snapshot: DataFrame, key: str, flag: str) -> DataFrame:
-    """Each snapshot key once per salt, so that the lines of a hot key meet it in several tasks."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    keys = snapshot.select("ingest_date", key).where(F.col(key).isNotNull()).distinct()
-    return keys.withColumn("_salt", salts).withColumn(flag, F.lit(True))
-
-
 def tag_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order line with ``quantidade_num`` and ``motivo_rejeicao``."""
     lines = sales.with_quantity(orders.select(*sales.ORDER_COLUMNS))
-    salt = F.pmod(F.xxhash64("pedido_id", "quantidade", "recebido_em"), F.lit(SALTS)).cast("int")
-    lines = lines.withColumn("_salt", salt)
     for snapshot, key, flag in ((products, "product_id", "_has_product"), (customers, "cliente_id", "_has_customer")):
-        lines = lines.join(_key_set(snapshot, key, flag), ["ingest_date", key, "_salt"], "left")
+        keys = snapshot.select("ingest_date", key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        # As in a snapshot join, the hash lets adaptive execution split the lines of a hot key.
+        key_hash = F.xxhash64("ingest_date", key)
+        lines = lines.withColumn("_key_hash", key_hash).join(
+            keys.withColumn("_key_hash", key_hash), ["ingest_date", key, "_key_hash"], "left"
+        )
+        lines = lines.drop("_key_hash")
     q = F.col("quantidade_num")
     return lines.withColumn(
         "motivo_rejeicao",

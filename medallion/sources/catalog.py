@@ -78,6 +78,12 @@ def rediscover_partitions(spark: SparkSession, database: str) -> None:
         _find_partitions(spark, database, spec)
 
 
+def refresh_tables(spark: SparkSession, database: str, specs: Iterable[TableSpec]) -> None:
+    """Forget cached file listings of tables whose partitions were replaced."""
+    for spec in specs:
+        spark.catalog.refreshTable(f"{_ident(database)}.{_ident(spec.name)}")
+
+
 def table(spark: SparkSession, database: str, spec: TableSpec) -> DataFrame:
     return spark.table(f"{_ident(database)}.{_ident(spec.name)}")
 

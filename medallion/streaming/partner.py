@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from medallion.jobs.partner import PARSED_COLUMNS, parse_lines
+from medallion.plans.partner import PARSED_COLUMNS, parse_lines
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import contextmanager
 
+import pytest
+
 from medallion.jobs import history, inputs
 from medallion.operators.history import latest_landing
 from medallion.operators.snapshot import join_snapshot
-from medallion.plans import audit, batch
+from medallion.plans import audit, batch, partner
 from medallion.plans.corrections import corrected, gold_changes, reprocess_quarantine
+from medallion.plans.privacy import erase_names
+from medallion.sources import replace
+from medallion.sources.lake import read_layer
+from medallion.sources.tables import ALL_TABLES, CUSTOMERS_RAW, GOLD, SILVER
 from medallion.sources.workspace import fresh_database_name, fresh_root
 from tests import sample
 from tests.conftest import data_dir
@@ -94,3 +101,99 @@ def test_quarantined_lines_that_pass_move_to_silver_once(spark):
     assert [tuple(r) for r in audit.reconcile(spark, database, sample.DATE).collect()] == [(17, 11, 6, 17, "OK")]
     gold = {(r.uf, r.categoria): r.valor_total_vendas for r in audit.sales_report(spark, database, sample.DATE).collect()}
     assert gold["PA", "Mercearia"] == 47.25
+
+
+def stored_layers(spark, root):
+    """All rows of the layers that a correction or an erasure may change."""
+    return {spec.name: as_multiset(spark_rows(read_layer(spark, spec, root))[1]) for spec in ALL_TABLES}
+
+
+def stop_at(monkeypatch, name, call):
+    """Make a function of the replacing module fail at its ``call``-th call, as if the run was stopped there."""
+    calls, function = [], getattr(replace, name)
+
+    def failing(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == call:
+            raise InterruptedError
+        return function(*args, **kwargs)
+
+    monkeypatch.setattr(replace, name, failing)
+
+
+@pytest.mark.parametrize("stopped", [("append_log", 1), ("write_layer", 2), ("append_log", 3)])
+def test_a_stopped_correction_is_finished_by_the_next_run(spark, monkeypatch, stopped):
+    renewed = sample.inputs(spark, customers=[*sample.CUSTOMERS, ("C777", "Sorveteria Ipe", "PA")])
+    products, roots = renewed.products.limit(0), [fresh_root(spark, "stopped"), fresh_root(spark, "whole")]
+    for root in roots:
+        batch.run_daily_batch(spark, sample.inputs(spark), root, sample.DATE)
+    reprocess_quarantine(spark, roots[1], renewed.customers, products)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, *stopped)
+        reprocess_quarantine(spark, roots[0], renewed.customers, products)
+    reprocess_quarantine(spark, roots[0], renewed.customers, products)
+    assert stored_layers(spark, roots[0]) == stored_layers(spark, roots[1])
+
+
+def test_erased_names_are_in_no_stored_file(spark, monkeypatch):
+    root, other, ids = fresh_root(spark, "erased"), "2026-09-26", ["C001", "C005", "unknown"]
+    customers = [*sample.CUSTOMERS, ("C009", "Padaria Aurora", "BA"), ("C001", None, "BA")]
+    batch.run_daily_batch(spark, sample.inputs(spark, customers), root, sample.DATE, fail_on_divergence=False)
+    batch.run_daily_batch(spark, sample.inputs(spark, sample.CUSTOMERS[1:4], orders=sample.ORDERS[3:4], date=other), root, other)
+    before, files = stored_layers(spark, root), {r[0] for r in read_layer(spark, SILVER, root, [other], True).select("file_path").collect()}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "write_layer", 2)
+        erase_names(spark, root, ids)
+    want = {("raw_clientes", sample.DATE, 3), ("silver", sample.DATE, 6)}
+    for _ in range(2):
+        assert {tuple(r) for r in erase_names(spark, root, ids).collect()} == want
+    place = {spec.name: spec.full_schema.fieldNames() for spec in ALL_TABLES}
+    for name, rows in before.items():
+        if name in (CUSTOMERS_RAW.name, SILVER.name):
+            i, n = place[name].index("cliente_id"), place[name].index("nome_cliente")
+            changed = Counter()
+            for row, count in rows.items():
+                changed[(*row[:n], None if row[i] in ids else row[n], *row[n + 1 :])] += count
+            before[name] = changed
+    assert stored_layers(spark, root) == before
+    assert {r[0] for r in read_layer(spark, SILVER, root, [other], True).select("file_path").collect()} == files
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    assert paths.where("length > 0 and contains(decode(content, 'ISO-8859-1'), 'Hotel Igarape')").count() == 0
+
+
+# A partner file as its sender might write it, with a malformed line and a rejected order. Made up for the test.
+PARTNER_LINES = [
+    "pedido_id,cliente_id,product_id,quantidade,data_pedido",
+    "P001,C001,PR001,2,2026-09-23",
+    "X1,C005,PR005,3,2026-09-24",
+    "X2,C005,PR005,0,2026-09-24",
+    "X3,C005,PR005",
+    "",
+]
+
+
+def partner_lines(spark, name, lines=PARTNER_LINES):
+    path = f"landing/ingest_date={sample.DATE}/{name}.csv"
+    return spark.createDataFrame([(path, k, line) for k, line in enumerate(lines, 1)], "path string, line_no long, line string")
+
+
+def test_each_partner_file_is_loaded_once(spark, monkeypatch):
+    root, inputs_ = fresh_root(spark, "partners"), sample.inputs(spark)
+    batch.run_daily_batch(spark, inputs_, root, sample.DATE)
+    one, two = partner_lines(spark, "one"), partner_lines(spark, "two", PARTNER_LINES[:1] + PARTNER_LINES[2:3])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        # Stopped between the landing of its rows and the entry in the ledger.
+        patch.setattr(partner, "summarize_files", lambda lines: (_ for _ in ()).throw(InterruptedError()))
+        batch.load_partner_orders(spark, inputs_, one, root)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(batch, "run_batch", lambda *args: (_ for _ in ()).throw(InterruptedError()))
+        batch.load_partner_orders(spark, inputs_, one, root)
+    assert [tuple(r) for r in batch.load_partner_orders(spark, inputs_, one, root).collect()] == [(sample.DATE, 20, 12, 8, 7, "OK")]
+    assert batch.load_partner_orders(spark, inputs_, one, root).count() == 0
+    assert [r["total_raw"] for r in batch.load_partner_orders(spark, inputs_, one.union(two), root).collect()] == [21]
+    # A plain rerun of the date keeps the partner orders.
+    assert [r["total_validos"] for r in batch.run_daily_batch(spark, inputs_, root, sample.DATE).collect()] == [13]
+    gold = {(r.uf, r.categoria): tuple(r)[2:6] for r in read_layer(spark, GOLD, root).collect()}
+    assert gold["BA", "Mercearia"] == (9, 257.5, 2, 128.75)
+    assert gold["PA", "Mercearia"] == (6, 67.5, 1, 67.5)
+    assert [tuple(r)[1:3] for r in partner.malformed_lines(spark, root).collect()] == [(5, "X3,C005,PR005")]
