@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medallion.jobs import inputs
+from medallion.jobs.oracle_sql import GOLD_SQL
 from medallion.operators.history import latest_landing, merge_snapshot, snapshot_index, version_runs
+from medallion.plans import incremental, sales
+from medallion.sources.lake import read_layer
+from medallion.sources.tables import GOLD
 from medallion.sources.workspace import fresh_root
 
 
@@ -182,3 +186,17 @@ JOIN (SELECT pedido_id, product_id, MAX(ingest_date) AS m FROM pedidos_raw GROUP
   ON o.pedido_id IS NOT DISTINCT FROM l.pedido_id AND o.product_id IS NOT DISTINCT FROM l.product_id
  AND o.ingest_date = l.m
 """
+
+
+def gold_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed dates into Gold one at a time; a line sent again replaces its earlier landings."""
+    root, b = fresh_root(spark, "gold_incremental"), inputs.batch_inputs(spark, tables_dir)
+    for d in _dates(b.orders, "ingest_date"):
+        incremental.merge_date(spark, b, root, d)
+    return read_layer(spark, GOLD, root).select(*sales.GOLD_COLUMNS)
+
+
+GOLD_INCREMENTAL_SQL = f"""
+WITH atuais AS ({ORDER_LINES_LATEST_SQL})
+{GOLD_SQL.replace("WITH silver", ", silver", 1).replace("pedidos_raw", "atuais")}
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from medallion.jobs import inputs
 from medallion.jobs.lake import backfilled_lake
 from medallion.jobs.oracle_sql import SILVER_SQL, metrics_sql
-from medallion.plans import reports
+from medallion.plans import periods, reports
 from medallion.sources.lake import read_layer
 from medallion.sources.tables import SILVER
+from medallion.sources.workspace import fresh_root
 
 
 def stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,3 +252,19 @@ SELECT produto_a, produto_b, pedidos_juntos, a.pedidos AS pedidos_a, b.pedidos A
         AS lift
 FROM juntos JOIN n a ON a.product_id = produto_a JOIN n b ON b.product_id = produto_b
 """)
+
+
+def distinct_orders_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and average order value of every period, per state and category."""
+    path = periods.store_period_figures(stored_silver(spark, tables_dir), fresh_root(spark, "periods"))
+    return periods.sales_by_period(spark, path)
+
+
+DISTINCT_ORDERS_ANY_RANGE_SQL = _with_silver(f"""
+, datas AS (SELECT DISTINCT data FROM silver),
+p AS (
+    SELECT a.data AS inicio, b.data AS fim, s.*
+    FROM datas a JOIN datas b ON a.data <= b.data JOIN silver s ON s.data BETWEEN a.data AND b.data
+)
+SELECT * EXCLUDE (quantidade_total) FROM ({metrics_sql(["inicio", "fim", "uf", "categoria"], "p")})
+""")
