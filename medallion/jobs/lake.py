@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from medallion.jobs import inputs
 from medallion.jobs.oracle_sql import GOLD_SQL, SILVER_SQL, TAGGED_ORDERS_SQL
 from medallion.jobs.partner import INGEST_PARTNER_CSV_SQL
-from medallion.plans import audit, batch, corrections, privacy, sales
+from medallion.plans import audit, batch, corrections, lookup, privacy, sales
 from medallion.sources import catalog
 from medallion.sources.lake import read_layer, write_layer
 from medallion.sources.tables import (
@@ -34,6 +34,7 @@ from medallion.sources.workspace import fresh_database_name, fresh_root
 AUDIT_DATE = "2026-03-09"
 
 _LAKES: dict[tuple[str, tuple], tuple[str, str]] = {}
+_INDEXES: dict[str, str] = {}
 
 
 def _batch_inputs(spark: SparkSession, tables_dir: str) -> batch.Inputs:
@@ -292,6 +293,25 @@ UNION ALL SELECT 'silver', data, COUNT(*) FROM ({SILVER_SQL}) WHERE cliente_id I
 """
 
 
+SHOWN_CUSTOMERS = ("C0000000002", "C0000000004")
+
+
+def customer_order_lookup(spark: SparkSession, tables_dir: str, customer_ids: Iterable[str] = SHOWN_CUSTOMERS) -> DataFrame:
+    """Every stored order line of some customers, sold or rejected, found through an index."""
+    root, _ = backfilled_lake(spark, tables_dir)
+    if root not in _INDEXES:
+        _INDEXES[root] = lookup.build_index(spark, root)
+    return lookup.find_customer_lines(spark, _INDEXES[root], customer_ids)
+
+
+CUSTOMER_ORDER_LOOKUP_SQL = f"""
+SELECT 'silver' AS camada, data, cliente_id, pedido_id, product_id, CAST(quantidade AS VARCHAR) AS quantidade,
+    data_pedido, valor_total, NULL AS motivo_rejeicao FROM ({SILVER_SQL}) WHERE cliente_id IN {SHOWN_CUSTOMERS}
+UNION ALL SELECT 'quarantine', data, cliente_id, pedido_id, product_id, quantidade, data_pedido, NULL, motivo_rejeicao
+FROM ({BUILD_QUARANTINE_SQL}) WHERE cliente_id IN {SHOWN_CUSTOMERS}
+"""
+
+
 def load_partner_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill, load all partner files, and return Gold over both sources."""
     root, b = fresh_root(spark, "partners"), _batch_inputs(spark, tables_dir)
