@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medallion.operators.fuzzy import nearest_keys
 from medallion.operators.rules import Rule, reasons
 from medallion.plans import sales
 
@@ -47,3 +48,17 @@ def orphan_keys(orders: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
     counts = orders.groupBy("ingest_date", key).agg(F.count(F.lit(1)).alias("linhas"))
     known = snapshot.select("ingest_date", key).where(F.col(key).isNotNull()).distinct()
     return counts.join(known, ["ingest_date", key], "left_anti").select("ingest_date", key, "linhas")
+
+
+def suggest_keys(orders: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
+    """For each id on order lines that no snapshot of any date holds, the registered ids nearest to it.
+
+    (id_desconhecido, id_sugerido, distancia, linhas), with the number of lines that have the unknown id.
+    """
+    counts = orders.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("linhas"))
+    registered = snapshots.select(key).distinct()
+    unknown = counts.join(registered, key, "left_anti")
+    found = nearest_keys(unknown.select(key), registered)
+    return found.join(unknown.withColumnRenamed(key, "key"), "key").select(
+        F.col("key").alias("id_desconhecido"), F.col("suggestion").alias("id_sugerido"), F.col("edits").alias("distancia"), "linhas"
+    )

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from medallion.operators.asof import join_as_of
+from medallion.operators.fuzzy import nearest_keys
 from medallion.operators.pairs import count_pairs
 from tests.test_corrections import settings
 
@@ -52,3 +53,26 @@ def test_pairs_of_small_and_large_baskets(spark, block_items):
     rows = [(k, item) for k, items in baskets.items() for item in items] + [(None, "a"), (None, "b"), (0, None)]
     got = count_pairs(spark.createDataFrame(rows, "basket int, item string"), "basket", "item", block_items).collect()
     assert {(r.item_a, r.item_b): r.together for r in got} == want and len(got) == len(want)
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[:], i
+        for j, y in enumerate(b, 1):
+            row[j] = min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (x != y))
+    return row[-1]
+
+
+def test_suggested_keys_are_the_nearest_of_all(spark):
+    rng = random.Random(3)
+    texts = lambda n: ["".join(rng.choices("aB1é😀 ", k=rng.randint(0, 6))) for _ in range(n)]
+    known = set(texts(120))
+    unknown = set(texts(120)) - known
+    want = set()
+    for key in unknown:
+        near = {k: edits(key, k) for k in known}
+        want |= {(key, k, n) for k, n in near.items() if n == min(near.values()) <= 2}
+    frames = [spark.createDataFrame([(k,) for k in [*keys, *list(keys)[:9], None]], "k string") for keys in (unknown, known)]
+    got = list(map(tuple, nearest_keys(*frames).collect()))
+    assert set(got) == want and len(got) == len(want)
