@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medallion.jobs import inputs
-from medallion.plans.partner import FIELDS, HEADER, land_partner_lines, summarize_files
+from medallion.jobs.oracle_sql import TAGGED_ORDERS_SQL
+from medallion.plans.partner import FIELDS, HEADER, land_partner_lines, parse_lines, summarize_files
+from medallion.plans.quality import tag_orders
+from medallion.plans.sales import ORDER_COLUMNS
 from medallion.sources.workspace import fresh_root
 
 
@@ -67,3 +71,32 @@ SELECT path, ingest_date, COUNT(*) AS linhas,
 FROM k GROUP BY path, ingest_date
 """
 )
+
+
+def partner_orders_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner records and landed order lines side by side, with the rules that each fails."""
+    b = inputs.batch_inputs(spark, tables_dir)
+    records = parse_lines(inputs.read_table(spark, tables_dir, "pedidos_csv_linhas")).where(F.col("erro").isNull())
+    records = records.withColumns({"origem": F.lit("parceiro"), "recebido_em": F.lit(None).cast("timestamp_ntz")})
+    landed = b.orders.withColumns(
+        {"origem": F.lit("pedidos"), "path": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")}
+    )
+    place = ["origem", "path", "line_no"]
+    lines = records.select(*place, *ORDER_COLUMNS).unionByName(landed.select(*place, *ORDER_COLUMNS))
+    return tag_orders(lines, b.customers, b.products, keep=place).select(
+        *place, "ingest_date", *FIELDS, "quantidade_num", "motivo_rejeicao"
+    )
+
+
+_VALIDATED_COLUMNS = f"ingest_date, {', '.join(FIELDS)}, quantidade_num, motivo_rejeicao"
+
+# The place of a partner record travels through the rules in the column of the arrival time.
+PARTNER_ORDERS_VALIDATED_SQL = f"""
+WITH registros AS (
+    SELECT {', '.join(FIELDS)}, ingest_date, {{'path': path, 'line_no': line_no}} AS recebido_em
+    FROM ({INGEST_PARTNER_CSV_SQL}) WHERE erro IS NULL
+)
+SELECT 'parceiro' AS origem, recebido_em.path AS path, recebido_em.line_no AS line_no, {_VALIDATED_COLUMNS}
+FROM ({TAGGED_ORDERS_SQL.replace("pedidos_raw", "registros")})
+UNION ALL SELECT 'pedidos', NULL, NULL, {_VALIDATED_COLUMNS} FROM ({TAGGED_ORDERS_SQL})
+"""

@@ -37,8 +37,3 @@ def reasons(*rules: Rule) -> Column:
 def has_reason(reason_col: Column, reason: str) -> Column:
     """True when a joined reasons column contains ``reason`` as one element."""
     return F.coalesce(F.array_contains(F.split(reason_col, SEPARATOR, -1), reason), F.lit(False))
-
-
-def split(df: DataFrame, reason_col: str) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) by whether the reasons column is null."""
-    return df.where(F.col(reason_col).isNull()), df.where(F.col(reason_col).isNotNull())

@@ -16,9 +16,14 @@ from medallion.operators.rules import Rule, reasons
 from medallion.plans import sales
 
 
-def tag_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order line with ``quantidade_num`` and ``motivo_rejeicao``."""
-    lines = sales.with_quantity(orders.select(*sales.ORDER_COLUMNS))
+def tag_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, keep: list[str] | tuple = ()
+) -> DataFrame:
+    """One row per order line with ``quantidade_num`` and ``motivo_rejeicao``.
+
+    ``keep`` names further columns of the order lines to carry along.
+    """
+    lines = sales.with_quantity(orders.select(*sales.ORDER_COLUMNS, *keep))
     for snapshot, key, flag in ((products, "product_id", "_has_product"), (customers, "cliente_id", "_has_customer")):
         keys = snapshot.select("ingest_date", key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
         # As in a snapshot join, the hash lets adaptive execution split the lines of a hot key.
@@ -36,7 +41,7 @@ def tag_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
             Rule(sales.REASON_UNKNOWN_PRODUCT, F.col("_has_product").isNull()),
             Rule(sales.REASON_UNKNOWN_CUSTOMER, F.col("_has_customer").isNull()),
         ),
-    ).select(*sales.TAGGED_COLUMNS)
+    ).select(*sales.TAGGED_COLUMNS, *keep)
 
 
 def orphan_keys(orders: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:

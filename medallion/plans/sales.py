@@ -36,12 +36,6 @@ REASON_INVALID_QUANTITY = "quantidade invalida"
 REASON_NONPOSITIVE_QUANTITY = "quantidade <= 0"
 REASON_UNKNOWN_PRODUCT = "product_id inexistente"
 REASON_UNKNOWN_CUSTOMER = "cliente_id inexistente"
-ALL_REASONS = (
-    REASON_INVALID_QUANTITY,
-    REASON_NONPOSITIVE_QUANTITY,
-    REASON_UNKNOWN_PRODUCT,
-    REASON_UNKNOWN_CUSTOMER,
-)
 
 ORDER_COLUMNS = [
     "pedido_id",
