@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from medallion.jobs import inputs
 from medallion.jobs.lake import backfilled_lake
-from medallion.jobs.oracle_sql import SILVER_SQL, metrics_sql
+from medallion.jobs.oracle_sql import SILVER_SQL, TAGGED_ORDERS_SQL, metrics_sql
+from medallion.jobs.quality import valid_orders
 from medallion.plans import periods, reports
 from medallion.sources.lake import read_layer
 from medallion.sources.tables import SILVER
@@ -268,3 +269,29 @@ p AS (
 )
 SELECT * EXCLUDE (quantidade_total) FROM ({metrics_sql(["inicio", "fim", "uf", "categoria"], "p")})
 """)
+
+
+def double_counted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far repeated lines, lines sent again and repeated snapshot keys inflate each date's sales."""
+    return reports.sales_counted_once(
+        stored_silver(spark, tables_dir), valid_orders(spark, tables_dir), inputs.products(spark, tables_dir)
+    )
+
+
+DOUBLE_COUNTED_SALES_SQL = _with_silver(f"""
+, linhas AS (
+    SELECT DISTINCT * EXCLUDE (motivo_rejeicao) FROM ({TAGGED_ORDERS_SQL}) WHERE motivo_rejeicao IS NULL
+), unicas AS (
+    SELECT * FROM linhas QUALIFY pedido_id IS NULL OR ingest_date = MIN(ingest_date) OVER (
+        PARTITION BY pedido_id, cliente_id, product_id, quantidade, data_pedido)
+), valores AS (
+    SELECT ingest_date AS data, COUNT(*) AS linhas_unicas, SUM(CAST(round_even(CAST(quantidade_num AS DOUBLE)
+        * (SELECT MIN(preco) FROM produtos_raw p WHERE p.ingest_date = u.ingest_date AND p.product_id = u.product_id)
+        * 100, 0) / 100 AS DECIMAL(18,2))) AS valor_unico
+    FROM unicas u GROUP BY ALL
+)
+SELECT data, linhas_silver, valor_silver, COALESCE(linhas_unicas, 0) AS linhas_unicas,
+    CAST(COALESCE(valor_unico, 0) AS DOUBLE) AS valor_unico
+FROM (SELECT data, COUNT(*) AS linhas_silver, CAST(COALESCE(SUM(CAST(valor_total AS DECIMAL(18,2))), 0) AS DOUBLE) AS valor_silver
+    FROM silver GROUP BY ALL) LEFT JOIN valores USING (data)
+""")

@@ -215,3 +215,28 @@ def bought_together(silver: DataFrame) -> DataFrame:
     return pairs.crossJoin(orders).select(
         "produto_a", "produto_b", "pedidos_juntos", "pedidos_a", "pedidos_b", lift.alias("lift")
     )
+
+
+def sales_counted_once(silver: DataFrame, valid: DataFrame, products: DataFrame) -> DataFrame:
+    """Per ingestion date of Silver: its lines and revenue as stored, and with every sale counted once.
+
+    Of equal order lines one counts, and of lines that were sent again on later dates only those of
+    the earliest date. Lines without an order id can't be told to be sent again. A product that the
+    date's snapshot holds several times has its lowest price. ``valid`` are the valid order lines.
+    """
+    line = ["pedido_id", "cliente_id", "product_id", "quantidade", "data_pedido"]
+    different = valid.select(*line, "quantidade_num", "ingest_date", "recebido_em").distinct()
+    landed = different.groupBy(*line, "quantidade_num", "ingest_date").agg(F.count(F.lit(1)).alias("n"))
+    alone = F.when(F.col("pedido_id").isNull(), F.col("ingest_date")).alias("alone")
+    first = landed.groupBy(*line, "quantidade_num", alone).agg(F.min(F.struct("ingest_date", "n")).alias("first"))
+    # Few rows are left of a hot product before it meets its price.
+    sold = first.groupBy("first.ingest_date", "product_id", "quantidade_num").agg(F.sum("first.n").alias("n"))
+    prices = products.groupBy("ingest_date", "product_id").agg(F.min("preco").alias("preco"))
+    value = cents(round2(F.col("quantidade_num").cast("double") * F.col("preco")))
+    once = sold.join(prices, ["ingest_date", "product_id"], "left").groupBy(F.col("ingest_date").alias("data")).agg(
+        F.sum("n").alias("linhas_unicas"), F.sum((value * F.col("n")).cast(CENT_TYPE)).cast("double").alias("valor_unico")
+    )
+    stored = silver.groupBy("data").agg(
+        F.count(F.lit(1)).alias("linhas_silver"), sum_cents(F.col("valor_total")).alias("valor_silver")
+    )
+    return stored.join(once, "data", "left").fillna(0, ["linhas_unicas", "valor_unico"])
