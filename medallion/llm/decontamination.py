@@ -8,14 +8,18 @@ one for each doubling of their size if that is more. Items with no more shingles
 functions are sketched whole. Documents are probed with all their shingles for the sketched
 ones, and the pairs found that way are verified by exact containment of the shingle texts.
 
-Words are separated by white space and ASCII punctuation, and case is ignored. An item with
-fewer words than a shingle is one short shingle, found where its words stand in a row. An
-empty or null text holds nothing and is never found.
+Words are separated by white space, punctuation and symbols of any script, and case is ignored.
+In scripts that are written without spaces each character counts as a word. An item with fewer
+words than a shingle is one short shingle, found where its words stand in a row. An empty or
+null text holds nothing and is never found.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from math import ceil, log
 
 import numpy as np
@@ -28,9 +32,20 @@ from medallion.llm.tables import id_and_text, read_table, stored
 
 MISSED = 1e-9
 SEPARATORS = bytes(c if chr(c).isalnum() or c >= 0x80 else 0x20 for c in range(256))
+# Thai and Lao, Burmese, Khmer, Japanese syllables, and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+@cache
+def _other_separators() -> re.Pattern:
+    """Spaces, punctuation and symbols beyond ASCII."""
+    found = (chr(c) for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "ZPS")
+    return re.compile(f"[{''.join(found)}]")
 
 
 def words(text: str) -> list[bytes]:
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", _other_separators().sub(" ", text))
     return text.lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 

@@ -13,9 +13,15 @@ non-overlapping ones of their kind in the text:
 * ``card``: 16 to 19 digits with single spaces or hyphens between them and a valid Luhn sum;
 * ``phone``: a plus sign and 8 to 15 digits.
 
-Two further kinds are marked as not base: ``login``, the user part of an address such as
-``scheme://user:password@host``, and ``iban``, a bank account number with valid check digits
-and the length that its country uses.
+Further kinds are marked as not base. ``login`` is the user part of an address such as
+``scheme://user:password@host``. The others follow a cue word:
+
+* ``iban``: a bank account number with valid check digits and the length that its country uses;
+* ``ssn``: a social security number of a range that is issued;
+* ``passport``: six to nine digits after up to two letters;
+* ``account``: an account number of 6 to 17 digits;
+* ``routing``: a bank's routing number with a valid check digit;
+* ``key``: an access key of 16 characters or more, letters and digits mixed.
 """
 
 from __future__ import annotations
@@ -41,6 +47,19 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@]+(?=@[A-Za-z0-9\[])")
 IBAN = re.compile(r"[\s:#.]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+# What may stand between a cue and its number, as in "passport no. is: ".
+LINK = r"(?i:[ _-]?(?:numbers?|num|no|nr)\b)?[.#]?(?: is| was)?[\s:=#\"']{1,4}"
+# Kinds that follow a cue: their cues, and the shape of what follows.
+CUED = {
+    "ssn": (("ssn", "social security"), re.compile(LINK + r"([0-9]{3}([ -]?)[0-9]{2}\2[0-9]{4})(?![0-9A-Za-z])")),
+    "passport": (("passport",), re.compile(LINK + r"([A-Z]{0,2}[0-9]{6,9})(?![0-9A-Za-z])")),
+    "account": (("account", "acct"), re.compile(LINK + r"([0-9](?:[ -]?[0-9]){5,16})(?![0-9A-Za-z])")),
+    "routing": (("routing",), re.compile(LINK + r"([0-9]{9})(?![0-9A-Za-z])")),
+    "key": (
+        ("api_key", "api-key", "api key", "apikey", "secret_key", "access_key", "access_token", "auth_token"),
+        re.compile(r"[\"']?\s?[:=]\s?[\"']?([A-Za-z0-9_\-]{16,})"),
+    ),
+}
 WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Z0-9])")
 # Characters of an account number by country.
 IBAN_LENGTHS = {
@@ -76,6 +95,10 @@ def _anchors() -> ahocorasick.Automaton:
     found.add_word("://", ("login", 3))
     for cue in ("IBAN", "Iban", "iban"):
         found.add_word(cue, ("iban", 4))
+    for kind, (cues, _) in CUED.items():
+        for cue in cues:
+            for form in (cue, cue.upper(), cue.capitalize(), cue.title()):
+                found.add_word(form, (kind, len(form)))
     for a in DIGITS:
         found.add_word("+" + a, ("phone", 2))
         for b in DIGITS:
@@ -95,6 +118,19 @@ def iban_valid(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def cued_valid(kind: str, value: str) -> bool:
+    """Whether what follows a cue can be an identifier of its kind."""
+    digits = [int(c) for c in value if c in DIGITS]
+    if kind == "ssn":
+        area, group, serial = (int("".join(map(str, digits[a:b]))) for a, b in ((0, 3), (3, 5), (5, 9)))
+        return area not in (0, 666) and area < 900 and group > 0 and serial > 0
+    if kind == "routing":
+        return any(digits) and sum(d * w for d, w in zip(digits, (3, 7, 1) * 3)) % 10 == 0
+    if kind == "key":
+        return 0 < len(digits) and any(c.isalpha() for c in value)
+    return len(set(digits)) > 1
+
+
 def account_end(run: str) -> int:
     """Where the valid account number at the start of ``run`` ends, or 0.
 
@@ -121,7 +157,7 @@ def _run_start(text: str, at: int, floor: int, digits_and: str) -> int:
 
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, base) of all personal data in ``text``, by kind and then by start."""
-    spans: dict[str, list[tuple[int, int]]] = {k: [] for k in (*BASE_KINDS, "login", "iban")}
+    spans: dict[str, list[tuple[int, int]]] = {k: [] for k in (*BASE_KINDS, "login", "iban", *CUED)}
     done = dict.fromkeys(spans, 0)
     for last, (kind, size) in _anchors().iter(text):
         start = last + 1 - size
@@ -158,6 +194,10 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
             if user := LOGIN.match(text, last + 1):
                 spans[kind].append(user.span())
                 done[kind] = user.end()
+        elif kind in CUED:
+            if (value := CUED[kind][1].match(text, last + 1)) and cued_valid(kind, value[1]):
+                spans[kind].append(value.span(1))
+                done[kind] = value.end(1)
         elif account := IBAN.match(text, last + 1):
             if size := account_end(account.group(1)):
                 done[kind] = account.start(1) + size
@@ -196,4 +236,5 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         *counts,
         F.sha2(_listed(F.filter("spans", lambda s: s["base"])), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )

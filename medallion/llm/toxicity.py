@@ -6,7 +6,8 @@
    beside pattern voters for shouting, masked words and direct insults.
 2. A generative label model learns from the votes on short passages, which have no labels
    of their own, how often each voter is right. Voters that fire together more often than
-   the label explains share one voice.
+   the label explains share one voice. Passages with the same votes are counted, not kept,
+   so that long texts don't need more memory.
 3. A linear classifier is trained on the model's posterior labels of the passages.
 
 Only the fit sees labels, and it reads at most ``max_rows`` labelled documents. A score
@@ -17,7 +18,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,7 +36,10 @@ PASSAGE_WORDS = 40
 PATTERNS = {
     "!shouting": ((), re.compile(r"(?:[A-ZÀ-ÖØ-Þ]{3,}\W+){4}")),
     "!masked": (("**", "##", "$$", "@@"), re.compile(r"[^\W\d_][*#$@]{2,}[^\W\d_]")),
-    "!insult": (("you",), re.compile(r"\byou(?:'re| are)? (?:an? )?(?:idiot|moron|loser|fool|clown)s?\b")),
+    "!insult": (
+        ("you", "You", "YOU"),
+        re.compile(r"\byou(?:['’]re| are)? (?:an? )?(?:idiot|moron|loser|fool|clown)s?\b", re.IGNORECASE),
+    ),
 }
 CLEAN_PRIOR = 0.05
 
@@ -114,8 +120,26 @@ def grow_lexicon(texts: list[str], toxic: np.ndarray, least: int = 3, most: int
     return sorted({*chosen, *(w for w in related if total[w] >= least and not clean[w])})
 
 
-def label_model(votes: np.ndarray, known: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """P(toxic) of each row of ``votes``, by expectation maximisation.
+def counted_votes(texts: Iterable[str], voters: list[str], block: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of votes that the texts get, and how many texts get each."""
+    counts, texts = Counter(), iter(texts)
+    while part := list(islice(texts, block)):
+        counts.update(map(bytes, voter_hits(part, voters).astype(np.uint8)))
+    rows = np.frombuffer(b"".join(counts), np.uint8).reshape(len(counts), len(voters))
+    return rows.astype(np.float64), np.fromiter(counts.values(), np.float64, len(counts))
+
+
+def passages(texts: list[str]) -> Iterator[str]:
+    """The texts in pieces of ``PASSAGE_WORDS`` words."""
+    for text in texts:
+        cuts = [m.start() for m in WORD.finditer(text)][::PASSAGE_WORDS]
+        yield from (text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)]))
+
+
+def label_model(
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, toxic: np.ndarray, rounds: int = 25
+) -> np.ndarray:
+    """P(toxic) of each row of ``votes``, which stands for ``counts`` passages, by expectation maximisation.
 
     A voter that fires is evidence, a silent one abstains. How often each one is right is
     learned from how the votes agree, starting from its votes on texts with ``known`` votes
@@ -125,10 +149,10 @@ def label_model(votes: np.ndarray, known: np.ndarray, toxic: np.ndarray, rounds:
     right, wrong = known[toxic == 1].sum(axis=0) + 0.05, known[toxic == 0].sum(axis=0) + 0.05
     posterior = np.where(votes.any(axis=1), 0.9, CLEAN_PRIOR / 10)
     for _ in range(rounds):
-        on_toxic, on_clean = posterior @ votes + right, (1 - posterior) @ votes + wrong
-        rates = np.minimum(on_toxic / (posterior.sum() + len(known)), 1), on_clean / (len(votes) + len(known))
+        on_toxic, on_clean = (counts * posterior) @ votes + right, (counts * (1 - posterior)) @ votes + wrong
+        rates = np.minimum(on_toxic / (counts @ posterior + len(known)), 1), on_clean / (counts.sum() + len(known))
         rest = votes - np.outer(posterior, rates[0]) - np.outer(1 - posterior, rates[1])
-        cov = rest.T @ rest
+        cov = (rest.T * counts) @ rest
         scale = np.sqrt(np.maximum(np.diag(cov), 1e-9))
         related = np.abs(cov / np.outer(scale, scale))
         voice = 1 / np.maximum(1, np.where(related > 0.3, related, 0).sum(axis=1))
@@ -138,13 +162,16 @@ def label_model(votes: np.ndarray, known: np.ndarray, toxic: np.ndarray, rounds:
     return posterior
 
 
-def logistic_fit(votes: np.ndarray, target: np.ndarray, decay: float = 1e-5, rounds: int = 60) -> tuple[float, np.ndarray]:
+def logistic_fit(
+    votes: np.ndarray, counts: np.ndarray, target: np.ndarray, decay: float = 1e-5, rounds: int = 60
+) -> tuple[float, np.ndarray]:
     """Bias and weights by Newton's method, with a small penalty on the weights."""
     x = np.hstack([np.ones((len(votes), 1)), votes])
-    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], decay * len(x))
+    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], decay * counts.sum())
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - target) + penalty * w)
+        slope = x.T @ (counts * (p - target)) + penalty * w
+        step = np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -154,15 +181,11 @@ def logistic_fit(votes: np.ndarray, target: np.ndarray, decay: float = 1e-5, rou
 def fit(texts: list[str], toxic: np.ndarray) -> Classifier:
     """A classifier from labelled texts; without toxic ones every score is near zero."""
     voters = [*grow_lexicon(texts, toxic), *PATTERNS]
-    passages = []
-    for text in texts:
-        cuts = [m.start() for m in WORD.finditer(text)][::PASSAGE_WORDS]
-        passages += [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-    if not passages:
+    votes, counts = counted_votes(passages(texts), voters)
+    if not len(votes):
         return Classifier(float(np.log(CLEAN_PRIOR)), {})
-    votes = voter_hits(passages, voters)
-    posterior = label_model(votes, voter_hits(texts, voters), np.asarray(toxic))
-    bias, weights = logistic_fit(votes, posterior)
+    marks, known = np.asarray(toxic), voter_hits(texts, voters)
+    bias, weights = logistic_fit(votes, counts, label_model(votes, counts, known, marks))
     # Small weights count too: voters that fire together share one strong weight.
     return Classifier(bias, dict(zip(voters, weights.tolist())))
 

@@ -53,6 +53,20 @@ def test_further_spans_and_nulls(spark):
     assert [len(r[0]) for r in df.select(pii.personal_data(F.col("text"))).collect()] == [0, 0, 1]
 
 
+def test_identifiers_after_cue_words():
+    text = (
+        "SSN: 123-45-6789, ssn 900-12-3456; Passport No. X1234567 passport to 2024. Account number is 0012 3456 78, "
+        "account 2024 routing number 021000021 ROUTING 021000022 api_key='ab12cd34ef56ab78' API_KEY = abcdefghijklmnopqrst"
+    )
+    assert [(kind, text[a:b]) for kind, a, b, base in pii.find_spans(text) if not base] == [
+        ("ssn", "123-45-6789"),
+        ("passport", "X1234567"),
+        ("account", "0012 3456 78"),
+        ("routing", "021000021"),
+        ("key", "ab12cd34ef56ab78"),
+    ]
+
+
 def test_accounts_before_words_in_capitals():
     german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
     for text in (
@@ -75,7 +89,7 @@ def test_items_are_found_in_long_documents(spark):
     df = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int")
     tests = spark.createDataFrame([*enumerate(items), (7, "two words"), (8, None), (1, items[1])], "item_id long, text string")
     got = {(r.id, r.item_id): r.containment for r in decontamination.contained_items(df, tests).collect()}
-    assert got.keys() == {(1, 1), (2, 2), (3, 3), (9, 3), (13, 7)} | ({(0, 0)} & got.keys())
+    assert got.keys() == {(0, 0), (1, 1), (2, 2), (3, 3), (9, 3), (13, 7)}
     assert got[2, 2] >= 0.8 and 0.8 <= got[9, 3] < 1
     assert decontamination.contained_items(df.limit(0), tests).count() == 0
 
@@ -89,6 +103,34 @@ def test_items_shorter_than_a_shingle(spark):
     assert got == {(0, 0), (0, 1), (0, 4), (1, 1), (2, 1), (5, 0), (5, 1)}
 
 
+def test_items_in_any_quotes_and_without_spaces(spark):
+    quoted, chinese, thai = "which river flows through the old town today", "哪条河流经过这座古老的城市", "แม่น้ำสายใดไหลผ่านเมืองเก่า"
+    docs = [f"They asked “{quoted}”—twice", f"so ‹{quoted}›…", f"他们问：{chinese}？没有人知道。", f"เขาถามว่า{thai}หรือไม่", "哪条河", "old town"]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string")
+    items = spark.createDataFrame(list(enumerate([quoted, chinese, thai])), "item_id int, text string")
+    found = decontamination.contained_items(df, items).collect()
+    assert {(r.id, r.item_id, r.containment) for r in found} == {(0, 0, 1), (1, 0, 1), (2, 1, 1), (3, 2, 1)}
+
+
+def test_items_found_equal_all_pairs(spark):
+    rng = random.Random(6)
+    shingles = lambda text, n: {tuple(w[k : k + n]) for w in [text.split()] for k in range(len(w) - n + 1)}
+    items = [" ".join(rng.choices("abcdefgh", k=rng.choice((2, 5, 9, 30)))) for _ in range(40)]
+    docs = []
+    for _ in range(120):
+        kept = [w if rng.random() > 0.01 else "x" for w in rng.choice(items).split()]
+        docs.append(" ".join([*rng.choices("abcdefgh", k=rng.randint(0, 40)), *kept, *rng.choices("abcdefgh", k=9)]))
+    want = {}
+    for i, item in enumerate(items):
+        n = min(5, len(item.split()))
+        for d, doc in enumerate(docs):
+            share = len(shingles(item, n) & shingles(doc, n)) / len(shingles(item, n))
+            if share >= 0.8:
+                want[d, i] = share
+    frames = [spark.createDataFrame(list(enumerate(t)), f"{k} int, text string") for t, k in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r.id, r.item_id): r.containment for r in decontamination.contained_items(*frames).collect()} == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     bad = ["zorgface", "zorghead", "plonker", "grubwit"]
@@ -106,6 +148,11 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit([], np.array([])).scores(["anything"])[0] < 0.1
 
 
+def test_insults_in_any_case():
+    texts = ["You are an idiot", "YOU IDIOT", "you're a clown", "You’re fools", "you are a teacher", "your idiot"]
+    assert toxicity.voter_hits(texts, ["!insult"])[:, 0].tolist() == [1, 1, 1, 1, 0, 0]
+
+
 def test_toxic_words_that_only_occur_together():
     rng = random.Random(5)
     marks = np.array([k % 5 == 0 for k in range(900)]).astype(int)
