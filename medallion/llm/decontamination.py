@@ -37,15 +37,16 @@ UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u34
 
 
 @cache
-def _other_separators() -> re.Pattern:
-    """Spaces, punctuation and symbols beyond ASCII."""
-    found = (chr(c) for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "ZPS")
-    return re.compile(f"[{''.join(found)}]")
+def _separates(char: str) -> bool:
+    """Whether a character beyond ASCII is a space, a punctuation mark or a symbol."""
+    return char >= "\x80" and unicodedata.category(char)[0] in "ZPS"
 
 
 def words(text: str) -> list[bytes]:
     if not text.isascii():
-        text = UNSPACED.sub(r" \g<0> ", _other_separators().sub(" ", text))
+        for char in filter(_separates, set(text)):
+            text = text.replace(char, " ")
+        text = UNSPACED.sub(r" \g<0> ", text)
     return text.lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 
