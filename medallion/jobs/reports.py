@@ -14,7 +14,7 @@ from medallion.jobs import inputs
 from medallion.jobs.lake import backfilled_lake
 from medallion.jobs.oracle_sql import SILVER_SQL, TAGGED_ORDERS_SQL, metrics_sql
 from medallion.jobs.quality import valid_orders
-from medallion.plans import periods, reports
+from medallion.plans import forecast, periods, reports
 from medallion.sources.lake import read_layer
 from medallion.sources.tables import SILVER
 from medallion.sources.workspace import fresh_root
@@ -295,3 +295,8 @@ SELECT data, linhas_silver, valor_silver, COALESCE(linhas_unicas, 0) AS linhas_u
 FROM (SELECT data, COUNT(*) AS linhas_silver, CAST(COALESCE(SUM(CAST(valor_total AS DECIMAL(18,2))), 0) AS DOUBLE) AS valor_silver
     FROM silver GROUP BY ALL) LEFT JOIN valores USING (data)
 """)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, until: str = "2026-03-08") -> DataFrame:
+    """The units of each product expected on each of the seven days after ``until``."""
+    return forecast.forecast_units(stored_silver(spark, tables_dir), until)
