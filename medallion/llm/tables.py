@@ -46,7 +46,9 @@ def salted_lookup(
     lookup row is repeated once per salt, so ``lookup`` should be narrow.
     """
     left = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Repeated by a join, not an explode, whose repeats Spark leaves out of its size estimate: it
+    # would broadcast lookups that are small as compressed files but far too large in memory.
+    right = lookup.crossJoin(rows.sparkSession.range(0, salts, 1, 1).select(F.col("id").cast("int").alias("_salt")))
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 

@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from medallion.llm import near_vectors
+from medallion.llm.tables import salted_lookup, stored
 
 
 def by_all_pairs(rows, least=0.93):
@@ -79,3 +81,12 @@ def test_registered_columns(spark, sf01, odd):
         df = near_vectors.near_duplicate_embeddings(spark, tables)
         assert df.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
         assert sorted(map(tuple, df.collect())) == sorted(want)
+
+
+def test_lookups_that_only_look_small_are_not_broadcast(spark):
+    lookup = stored(spark.range(200_000).select("id", F.col("id").alias("component")), "lookup")
+    found = salted_lookup(spark.range(50_000, 250_000), lookup, "id", F.col("id"))
+    # As repeated, the lookup takes over 50 MB in memory.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert found.agg(F.count("*"), F.sum("component")).first() == (200_000, sum(range(50_000, 200_000)))
