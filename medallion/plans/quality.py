@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from medallion.operators.fuzzy import nearest_keys
 from medallion.operators.rules import Rule, reasons
+from medallion.operators.snapshot import dealt_anew
 from medallion.plans import sales
 
 
@@ -26,12 +27,9 @@ def tag_orders(
     lines = sales.with_quantity(orders.select(*sales.ORDER_COLUMNS, *keep))
     for snapshot, key, flag in ((products, "product_id", "_has_product"), (customers, "cliente_id", "_has_customer")):
         keys = snapshot.select("ingest_date", key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-        # As in a snapshot join, the hash lets adaptive execution split the lines of a hot key.
-        key_hash = F.xxhash64("ingest_date", key)
-        lines = lines.withColumn("_key_hash", key_hash).join(
-            keys.withColumn("_key_hash", key_hash), ["ingest_date", key, "_key_hash"], "left"
-        )
-        lines = lines.drop("_key_hash")
+        dealt = dealt_anew(["ingest_date", key])
+        lines = lines.withColumn("_dealt", dealt).join(keys.withColumn("_dealt", dealt), ["ingest_date", key, "_dealt"], "left")
+        lines = lines.drop("_dealt")
     q = F.col("quantidade_num")
     return lines.withColumn(
         "motivo_rejeicao",

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from medallion.plans import batch, sales
-from medallion.sources import catalog
+from medallion.sources import catalog, lake
 from medallion.sources.lake import read_layer, write_layer
-from medallion.sources.tables import CUSTOMERS_RAW, GOLD, QUARANTINE, SILVER
+from medallion.sources.tables import ALL_TABLES, CUSTOMERS_RAW, GOLD, QUARANTINE, SILVER
 from medallion.sources.workspace import fresh_database_name, fresh_root
 from tests import sample
 
@@ -30,6 +30,29 @@ def test_rerun_without_rejects_empties_quarantine_and_keeps_other_dates(spark):
     assert _counts(spark, root, SILVER) == {sample.DATE: 10, OTHER: 10}
 
 
+def test_many_lines_are_stored_the_same_but_moved_once(spark, monkeypatch):
+    """They meet the customers in a shuffle, and neither the products nor the writes move them again."""
+    days = [sample.inputs(spark, date=d) for d in (sample.DATE, OTHER)]
+    both = batch.Inputs(*(getattr(days[0], t).union(getattr(days[1], t)) for t in ("orders", "customers", "products")))
+    roots = [fresh_root(spark, "few"), fresh_root(spark, "many")]
+    batch.backfill(spark, both, roots[0])
+    for module in (batch, lake):
+        monkeypatch.setattr(module, "LARGE_WRITE_ROWS", 4)
+    groups = []
+    batch.run_batch(spark, both, roots[1], after_write=groups.append)
+    assert groups == ["raw", "quarantine", "silver", "quarantine", "silver", "gold"]
+    for spec in ALL_TABLES:
+        few, many = (sorted(map(str, read_layer(spark, spec, root).collect())) for root in roots)
+        assert few == many and few
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = batch._match(batch.read_raw(spark, roots[1], [OTHER]), 17)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") == 1
+
+
 def test_all_invalid_gives_empty_layers_with_schema(spark):
     root = fresh_root(spark, "invalid")
     bad = [(o[0], o[1], o[2], "0", o[4]) for o in sample.ORDERS]
