@@ -6,8 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from medallion.jobs import lake, quality, reports
-from medallion.plans import lookup
+from medallion.jobs import inputs, lake, quality, reports
+from medallion.plans import lookup, sales
 from medallion.sources.lake import write_layer
 from medallion.sources.tables import SILVER
 from medallion.sources.workspace import fresh_root
@@ -31,6 +31,19 @@ def test_reports_stay_in_the_jvm(spark):
         assert "Python" not in plan
 
 
+def test_generated_methods_are_small_enough_to_be_compiled(spark, capsys):
+    """Java runs methods of more than 8,000 bytes in its interpreter for good."""
+    b = inputs.batch_inputs(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for lines in (quality.validate_orders(spark, data_dir("sf0.001")), sales.build_silver(b.orders, b.customers, b.products)):
+            lines.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_audit_prunes_partitions(spark):
     df = lake.list_raw_orders(spark, data_dir("sf0.001"), "2026-03-09")
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", _plan(df))
