@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from medallion.functions.dates import is_iso_date, require_iso_date
+from medallion.functions.dates import is_iso_date, iso_date, max_iso_date, require_iso_date
 from medallion.functions.money import round2, sum_cents, ticket
 from medallion.functions.quantity import parse_quantity
 
@@ -73,6 +73,17 @@ def test_iso_dates(spark):
     assert got == [True, False, False, False, False, False, False, True]
 
 
+def test_iso_dates_are_cast_and_not_parsed_by_a_pattern(spark):
+    """A cast gives the same days in less time, which counts when every line has one."""
+    df = spark.createDataFrame([("2026-03-09",), ("2026-03-10\n",), (" 2026-03-11",), ("2026-03",)], "d string")
+    dates = df.select(iso_date(F.col("d")))
+    assert [str(r[0]) for r in dates.collect()] == ["2026-03-09", "None", "None", "None"]
+    latest = df.agg(max_iso_date(F.col("d")))
+    assert latest.first()[0] == "2026-03-09"
+    for frame in (dates, latest):
+        assert "gettimestamp" not in frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("bad", ["2026-13-01", "2026-02-30", "26-03-09", "2026/03/09", "", "x"])
 def test_batch_dates_are_checked_before_use(bad):
     with pytest.raises(ValueError):
