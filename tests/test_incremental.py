@@ -62,3 +62,15 @@ def test_merges_in_any_order_and_after_stops_equal_a_rebuild(spark, monkeypatch)
     incremental.merge_date(spark, inputs, root, order[2])
     incremental.merge_date(spark, inputs, root, order[1])
     assert stored(spark, root) == rebuilt(inputs, order)
+
+
+def test_a_merge_stores_each_line_once_and_sums_gold_from_group_changes(spark):
+    """Sold lines need no second row, and Gold is renewed without the stored lines of earlier dates."""
+    inputs, root = sample.inputs(spark, date=DATES[0]), fresh_root(spark, "merged")
+    incremental.merge_date(spark, inputs, root, DATES[0])
+    lines = spark.read.parquet(f"{root}/_state/gold_lines")
+    assert lines.count() == lines.select("pedido_id", "product_id").distinct().count() == len(sample.ORDERS)
+    groups = spark.read.parquet(f"{root}/_state/gold_groups")
+    assert {(r.uf, r.categoria, r.quantidade, r.pedidos) for r in groups.collect()} == {
+        (uf, category, units, orders) for uf, category, units, _, orders, _ in sample.GOLD_BY_REVENUE
+    }
